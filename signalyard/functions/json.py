@@ -99,7 +99,7 @@ def otlp_value_text_sql(v: str) -> str:
             f"to_json(variant_get({v}, '$.kvlistValue')))")
 
 
-_ATTR_VALUE = "variant_get(a, '$.value')"
+_ATTR_VALUE = "variant_get(attr_a, '$.value')"
 
 
 def otlp_attributes_sql(attrs: str) -> str:
@@ -109,18 +109,18 @@ def otlp_attributes_sql(attrs: str) -> str:
     value, so ``map_from_entries`` never sees a duplicate.
     """
     entries = (f"transform(filter(coalesce({attrs}, CAST(array() AS array<variant>)), "
-               f"a -> try_variant_get(a, '$.key', 'string') IS NOT NULL), "
-               f"a -> struct(try_variant_get(a, '$.key', 'string') AS k, "
+               f"attr_a -> try_variant_get(attr_a, '$.key', 'string') IS NOT NULL), "
+               f"attr_a -> struct(try_variant_get(attr_a, '$.key', 'string') AS k, "
                f"{otlp_value_text_sql(_ATTR_VALUE)} AS v))")
-    last_wins = (f"filter({entries}, (e, i) -> NOT exists("
-                 f"slice({entries}, i + 2, size({entries})), x -> x.k = e.k))")
-    return f"map_from_entries(transform({last_wins}, e -> struct(e.k, e.v)))"
+    last_wins = (f"filter({entries}, (attr_e, attr_i) -> NOT exists("
+                 f"slice({entries}, attr_i + 2, size({entries})), attr_x -> attr_x.k = attr_e.k))")
+    return f"map_from_entries(transform({last_wins}, attr_e -> struct(attr_e.k, attr_e.v)))"
 
 
 def resource_attr_sql(resource_attrs: str, key: str) -> str:
     """Text value of one resource attribute from an OTLP attribute list."""
     hit = (f"filter(coalesce({resource_attrs}, CAST(array() AS array<variant>)), "
-           f"a -> try_variant_get(a, '$.key', 'string') = '{key}')")
+           f"res_a -> try_variant_get(res_a, '$.key', 'string') = '{key}')")
     last_value = f"variant_get(element_at({hit}, -1), '$.value')"
     return f"(CASE WHEN size({hit}) > 0 THEN {otlp_value_text_sql(last_value)} END)"
 
