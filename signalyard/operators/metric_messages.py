@@ -3,8 +3,6 @@ named samples, exemplars and the scrape resampling of the metric store."""
 
 from __future__ import annotations
 
-import json
-
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,19 +21,23 @@ _POINT_ATTRS = "try_variant_get(_p.pt, '$.attributes', 'array<variant>')"
 UNIT_SUFFIXES = {"ms": "_milliseconds", "s": "_seconds", "By": "_bytes"}
 
 
-@F.pandas_udf(BooleanType())
-def _python_json_valid(values: pd.Series) -> pd.Series:
-    """Strict check with Python's own JSON reader, for the few texts the JVM
-    parser rejects but Python accepts (repeated object keys)."""
-    def check(text):
-        if text is None:
-            return None
-        try:
-            json.loads(text)
-        except ValueError:
-            return False
-        return True
-    return values.map(check)
+def _python_json_check():
+    """Pandas UDF: strict check with Python's own JSON reader, for the few
+    texts the JVM parser rejects but Python accepts (repeated object keys).
+    Built in a function so the worker receives it by value."""
+    def check_batch(values: pd.Series) -> pd.Series:
+        import json as _json
+
+        def check(text):
+            if text is None:
+                return None
+            try:
+                _json.loads(text)
+            except ValueError:
+                return False
+            return True
+        return values.map(check)
+    return F.pandas_udf(check_batch, BooleanType())
 
 
 def json_text_valid(value: F.Column, value_sql: str = "value") -> F.Column:
@@ -43,7 +45,7 @@ def json_text_valid(value: F.Column, value_sql: str = "value") -> F.Column:
     trailing text not). Decided in the JVM; only texts it rejects are handed,
     one Arrow batch at a time, to Python's reader for a second opinion."""
     fast = F.expr(f"{whole_json_sql(value_sql)} IS NOT NULL")
-    second = _python_json_valid(F.when(~fast & value.isNotNull(), value))
+    second = _python_json_check()(F.when(~fast & value.isNotNull(), value))
     return (F.when(value.isNull(), F.lit(False)).when(fast, F.lit(True))
             .otherwise(F.coalesce(second, F.lit(False))))
 

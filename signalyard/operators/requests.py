@@ -195,3 +195,26 @@ def request_minute_stats(requests: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("requests"),
                  F.count(F.when(_is_error(F.col("status_code")), 1)).alias("errors"),
                  F.avg("duration_ms").alias("avg_ms")))
+
+
+def merge_requests(batch: DataFrame, table_path: str) -> int:
+    """Merge landed request rows into the request table (partitioned by day).
+
+    A request already stored is skipped, so reloading or re-exporting rows
+    never duplicates a request and merging the same rows again changes
+    nothing. The anti-join is on (day, request_id); the day predicate lets
+    Spark prune the stored table to the days present in the batch. Returns the
+    number of requests added.
+    """
+    from signalyard.sources.store import read_stored, table_exists
+    spark = batch.sparkSession
+    fresh = distinct_requests(batch).withColumn("day", F.date_format("ts", "yyyy-MM-dd"))
+    if table_exists(spark, table_path):
+        stored = read_stored(spark, table_path).select("day", "request_id")
+        fresh = fresh.join(stored, ["day", "request_id"], "left_anti")
+    fresh = fresh.persist()
+    added = fresh.count()
+    if added:
+        fresh.write.mode("append").partitionBy("day").parquet(table_path)
+    fresh.unpersist()
+    return added

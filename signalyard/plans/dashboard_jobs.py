@@ -99,3 +99,18 @@ def select_series(spark: SparkSession, folder: str, metric: str = dash.REQUEST_C
 def select_series_regex(spark: SparkSession, folder: str, metric: str = dash.REQUEST_COUNT,
                         label: str = "http_status_code", pattern: str = "5..") -> DataFrame:
     return series.select_series_regex(_scraped(spark, folder), metric, label, pattern)
+
+
+# Reference SQL (DuckDB) for the selection jobs; label text is written with
+# sorted keys and unquoted commas never occur in values.
+SELECT_SERIES_SQL = """
+SELECT DISTINCT metric || labels AS series, ts, value FROM scraped_samples
+WHERE metric = 'otel_http_client_duration_milliseconds_count'
+  AND coalesce(regexp_extract(labels, '[{,]exported_job="([^"]*)"', 1), '') = 'storefront-api'
+"""
+
+SELECT_SERIES_REGEX_SQL = """
+SELECT DISTINCT metric || labels AS series, ts, value FROM scraped_samples
+WHERE metric = 'otel_http_client_duration_milliseconds_count'
+  AND regexp_full_match(coalesce(regexp_extract(labels, '[{,]http_status_code="([^"]*)"', 1), ''), '5..')
+"""

@@ -22,3 +22,15 @@ def enrich_logger_calls(spark: SparkSession, folder: str) -> DataFrame:
 
 def pack_log_batches(spark: SparkSession, folder: str) -> DataFrame:
     return logger.pack_log_batches(logger.enrich_logger_calls(_calls(spark, folder)))
+
+
+# Reference SQL (DuckDB) for the severity mapping.
+NORMALIZE_SEVERITY_SQL = """
+SELECT call_id, level,
+  CAST(CASE level WHEN 'verbose' THEN 1 WHEN 'debug' THEN 5 WHEN 'log' THEN 9 WHEN 'warn' THEN 13
+       WHEN 'error' THEN 17 WHEN 'fatal' THEN 21 ELSE 9 END AS INTEGER) AS severity_number,
+  CASE level WHEN 'verbose' THEN 'TRACE' WHEN 'debug' THEN 'DEBUG' WHEN 'log' THEN 'INFO'
+       WHEN 'warn' THEN 'WARN' WHEN 'error' THEN 'ERROR' WHEN 'fatal' THEN 'FATAL'
+       ELSE 'INFO' END AS severity_text
+FROM logger_calls
+"""

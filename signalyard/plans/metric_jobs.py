@@ -52,3 +52,42 @@ def downsample_samples(spark: SparkSession, folder: str) -> DataFrame:
 def retain_samples(spark: SparkSession, folder: str, now: str = "2026-02-22T00:00:00Z",
                    days: int = 15) -> DataFrame:
     return sh.retain_samples(_scraped(spark, folder), now, days)
+
+
+# Reference SQL (DuckDB) for the series bookkeeping jobs. Label text is
+# already written with sorted keys, so metric || labels names a series. A NaN
+# with its sign bit set prints as -nan and is missed by isnan, hence the text
+# test.
+_DISTINCT_SAMPLES = """
+s AS (SELECT DISTINCT metric, metric || labels AS series, ts, value FROM scraped_samples
+      WHERE NOT (isnan(value) OR lower(CAST(value AS VARCHAR)) LIKE '%nan%'))
+"""
+
+COUNTER_RESETS_SQL = f"""
+WITH {_DISTINCT_SAMPLES},
+c AS (SELECT * FROM s WHERE regexp_matches(metric, '(_count|_sum|_bucket|_total)$')),
+p AS (SELECT series, ts, lag(ts) OVER w AS prev_ts, lag(value) OVER w AS prev_value, value
+      FROM c WINDOW w AS (PARTITION BY series ORDER BY ts))
+SELECT series, ts, prev_ts, prev_value, value FROM p WHERE value < prev_value
+"""
+
+SERIES_GAPS_SQL = f"""
+WITH {_DISTINCT_SAMPLES},
+p AS (SELECT series, lag(ts) OVER (PARTITION BY series ORDER BY ts) AS gap_start, ts AS gap_end
+      FROM s)
+SELECT series, gap_start, gap_end, epoch(gap_end) - epoch(gap_start) AS seconds
+FROM p WHERE epoch(gap_end) - epoch(gap_start) > 30
+"""
+
+DOWNSAMPLE_SAMPLES_SQL = f"""
+WITH {_DISTINCT_SAMPLES}
+SELECT series, time_bucket(INTERVAL 5 MINUTE, ts) AS bucket_start, count(*)::BIGINT AS n,
+       min(value) AS min, max(value) AS max, avg(value) AS avg, arg_max(value, ts) AS last
+FROM s GROUP BY 1, 2
+"""
+
+RETAIN_SAMPLES_SQL = """
+SELECT DISTINCT metric || labels AS series, ts, value FROM scraped_samples
+WHERE ts >= TIMESTAMPTZ '2026-02-22 00:00:00+00' - INTERVAL 15 DAY
+  AND ts <= TIMESTAMPTZ '2026-02-22 00:00:00+00'
+"""

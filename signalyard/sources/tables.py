@@ -61,7 +61,18 @@ def read_stream(spark: SparkSession, folder: str, name: str,
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(folder, name))
+    path = table_path(folder, name)
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    # A table stored as one file: watch its folder for files of that name.
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+
+
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
 def read_kafka_topic(spark: SparkSession, bootstrap_servers: str, topic: str,
