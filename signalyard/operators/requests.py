@@ -139,41 +139,32 @@ def duration_histogram(requests: DataFrame, interval_s: int = 10) -> DataFrame:
     request to just after its last.
 
     Requests are counted per export interval first (map-side partial
-    aggregation); running sums over the dense interval grid of each label set
-    then give the cumulative counts.
+    aggregation). Running sums then run over the intervals that have requests
+    only, and each cumulative row is repeated for the empty intervals up to the
+    next one, so neither a dense grid nor a join is needed.
     """
     reqs = distinct_requests(requests).filter(F.col("duration_ms").isNotNull())
     keys = ["service_name", "http_method", "status_code"]
     step_us = interval_s * 1_000_000
     slot = (F.floor(F.unix_micros("ts") / F.lit(step_us)).cast("bigint") + 1)
-    bucket_sums = [F.count(F.when(F.col("duration_ms") <= b, 1)).alias(f"_b{i}")
-                   for i, b in enumerate(DURATION_BOUNDS_MS)]
+    nb = len(DURATION_BOUNDS_MS)
+    bucket_counts = [F.count(F.when(F.col("duration_ms") <= b, 1)).alias(f"_b{i}")
+                     for i, b in enumerate(DURATION_BOUNDS_MS)]
     per_slot = (reqs.groupBy(*keys, slot.alias("slot"))
-                .agg(F.count(F.lit(1)).alias("_n"), F.sum("duration_ms").alias("_s"), *bucket_sums))
-    span = per_slot.groupBy(*keys).agg(F.min("slot").alias("lo"), F.max("slot").alias("hi"))
-    grid = span.select(*keys, F.explode(F.sequence("lo", "hi")).alias("slot"))
-    dense = _null_safe_left_join(grid, per_slot, keys + ["slot"])
-    w = (Window.partitionBy(*keys).orderBy("slot")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-
-    def run(c: str) -> F.Column:
-        return F.sum(F.coalesce(F.col(c), F.lit(0))).over(w)
-
-    cum = dense.select(*keys, "slot",
-                       run("_n").alias("count"), F.sum(F.coalesce("_s", F.lit(0.0))).over(w).alias("sum_ms"),
-                       *[run(f"_b{i}").alias(f"_c{i}") for i in range(len(DURATION_BOUNDS_MS))])
-    return cum.select(*keys, F.timestamp_seconds(F.col("slot") * interval_s).alias("export_ts"),
-                      F.col("count").cast("bigint").alias("count"), "sum_ms",
-                      F.array(*[F.col(f"_c{i}").cast("bigint") for i in range(len(DURATION_BOUNDS_MS))],
-                              F.col("count").cast("bigint")).alias("buckets"))
-
-
-def _null_safe_left_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Left join on ``keys`` where null equals null (status may be null)."""
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
-                     *[c for c in right.columns if c not in keys])
-    cond = [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys]
-    return left.join(r, cond, "left").drop(*[f"_r_{k}" for k in keys])
+                .agg(F.count(F.lit(1)).alias("_n"), F.sum("duration_ms").alias("_s"), *bucket_counts))
+    order = Window.partitionBy(*keys).orderBy("slot")
+    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = per_slot.select(
+        *keys, "slot", F.lead("slot").over(order).alias("_next"),
+        F.sum("_n").over(running).alias("count"), F.sum("_s").over(running).alias("sum_ms"),
+        *[F.sum(f"_b{i}").over(running).alias(f"_c{i}") for i in range(nb)])
+    last = F.coalesce(F.col("_next") - 1, F.col("slot"))
+    spread = cum.withColumn("_t", F.explode(F.sequence("slot", last)))
+    return spread.select(
+        *keys, F.timestamp_seconds(F.col("_t") * interval_s).alias("export_ts"),
+        F.col("count").cast("bigint").alias("count"), "sum_ms",
+        F.array(*[F.col(f"_c{i}").cast("bigint") for i in range(nb)],
+                F.col("count").cast("bigint")).alias("buckets"))
 
 
 def trace_id_ratio_sample(requests: DataFrame, ratio: float = 0.1) -> DataFrame:
