@@ -90,10 +90,12 @@ def error_alerts(messages: DataFrame, window_s: int = 60,
     run before any shuffle, so only (message key, arrival, errors) rows move.
     """
     width = window_s * US
+    # The error filter runs after the dedupe: a filter below the projection
+    # would be rewritten onto the parse expression and parse every message twice.
     errors = (classify_messages(messages, threshold)
-              .filter(F.col("errors") > 0)
               .select(*MESSAGE_KEY, "arrival_ts", "errors")
-              .dropDuplicates(MESSAGE_KEY))
+              .dropDuplicates(MESSAGE_KEY)
+              .filter(F.col("errors") > 0))
     bucket = F.floor(F.unix_micros("arrival_ts") / F.lit(width)).cast("bigint")
     counted = (errors.groupBy(bucket.alias("_w"))
                .agg(F.sum("errors").alias("count")))

@@ -80,10 +80,12 @@ def spans(batches: DataFrame) -> DataFrame:
     arrivals = span_arrivals(batches).filter(
         F.col("trace_id").isNotNull() & F.col("span_id").isNotNull())
     payload = [c for c in SPAN_COLUMNS if c not in ("trace_id", "span_id")]
+    first = F.struct("arrival_ts", "batch_id")
+    # One min_by per column, so Catalyst drops the columns a caller never
+    # reads (down to the JSON extraction) instead of building whole rows.
     kept = (arrivals.groupBy("trace_id", "span_id")
-            .agg(F.min_by(F.struct(*payload), F.struct("arrival_ts", "batch_id")).alias("_k")))
-    return kept.select("trace_id", "span_id", *[F.col(f"_k.{c}").alias(c) for c in payload]) \
-        .select(*SPAN_COLUMNS)
+            .agg(*[F.min_by(c, first).alias(c) for c in payload]))
+    return kept.select(*SPAN_COLUMNS)
 
 
 def with_parent_flag(spans_df: DataFrame) -> DataFrame:
@@ -150,6 +152,10 @@ def trace_tree(spans_df: DataFrame, trace_ids: Sequence[str] | DataFrame | None
         chosen = spans_df.join(trace_ids.select("trace_id").distinct(), "trace_id", "left_semi")
     elif trace_ids is not None:
         chosen = spans_df.filter(F.col("trace_id").isin(list(trace_ids)))
+    chosen = chosen.select("trace_id", "span_id", "parent_span_id", "service_name", "name",
+                           "start_ns")
+    if checkpoint:
+        chosen = chosen.checkpoint(eager=True)
     flagged = with_parent_flag(chosen)
     state = flagged.select(
         "trace_id", "span_id",
@@ -214,6 +220,8 @@ def service_call_closure(spans_df: DataFrame, checkpoint: bool = True) -> DataFr
     edge and keeps only pairs not seen before, until none are new."""
     edges = (service_dependency_graph(spans_df).filter(F.col("caller") != F.col("callee"))
              .select(F.col("caller").alias("source"), F.col("callee").alias("target")))
+    if checkpoint:
+        edges = edges.checkpoint(eager=True)
     reach = edges.withColumn("hops", F.lit(1))
     frontier = reach
     hops = 1
