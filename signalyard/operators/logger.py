@@ -74,7 +74,7 @@ def pack_log_batches(enriched: DataFrame, size: int = BATCH_RECORDS,
         attr_list.alias("attributes"),
         F.col("trace_id").alias("traceId"), F.col("span_id").alias("spanId"))
     chunks = (numbered.groupBy("service_name", "bucket_start", "seq")
-              .agg(F.collect_list(record).alias("_r")))
+              .agg(F.collect_list(record).alias("_r"), F.count(F.lit(1)).alias("_n")))
     ordered = F.array_sort("_r", lambda a, b: F.when(a["_ts"] < b["_ts"], -1)
                            .when(a["_ts"] > b["_ts"], 1)
                            .when(a["_id"] < b["_id"], -1).when(a["_id"] > b["_id"], 1).otherwise(0))
@@ -87,5 +87,5 @@ def pack_log_batches(enriched: DataFrame, size: int = BATCH_RECORDS,
         F.array(F.struct(F.struct(F.lit("app-logger").alias("name")).alias("scope"),
                          records.alias("logRecords"))).alias("scopeLogs"))).alias("resourceLogs"))
     return chunks.select("service_name", "bucket_start", "seq",
-                         F.size("_r").cast("int").alias("n_records"),
+                         F.col("_n").cast("int").alias("n_records"),
                          F.to_json(message).alias("value"))
