@@ -289,3 +289,23 @@ def log_pattern_counts(records: DataFrame) -> DataFrame:
             .groupBy("service_name", "severity_text", "template")
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen")))
+
+
+def with_resource(records: DataFrame, service_name: str, service_version: str,
+                  scope_name: str, scope_version: str | None = None) -> DataFrame:
+    """Stamp every record with the emitting service's resource and scope."""
+    return records.withColumns({
+        "service_name": F.lit(service_name), "service_version": F.lit(service_version),
+        "scope_name": F.lit(scope_name), "scope_version": F.lit(scope_version).cast("string")})
+
+
+def promote_labels(records: DataFrame, keys: tuple[str, ...] = ("service.name",
+                                                               "deployment.environment"),
+                   attributes: str = "attributes") -> DataFrame:
+    """Turn the named attributes into label columns (dots become underscores)
+    and keep the other attributes as metadata."""
+    out = records
+    for key in keys:
+        out = out.withColumn(key.replace(".", "_"), F.try_element_at(F.col(attributes), F.lit(key)))
+    rest = F.map_filter(F.col(attributes), lambda k, v: ~k.isin(*keys))
+    return out.withColumn(attributes, rest)

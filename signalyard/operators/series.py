@@ -205,3 +205,21 @@ def histogram_quantiles(bucket_rates: DataFrame, by: Sequence[str],
     with_q = (grouped.withColumn("m", F.expr(MONOTONE_BUCKETS_SQL))
               .withColumn("q", F.explode(qarr)))
     return with_q.select(*by, "eval_ts", "q", F.expr(quantile_sql("q")).alias("value"))
+
+
+def union_series(named: dict[str, DataFrame]) -> DataFrame:
+    """Combine a panel's queries into one set of named series: each frame of
+    (eval_ts, value) gets its name in a ``series`` column."""
+    frames = [df.select(F.lit(name).alias("series"), "eval_ts", "value")
+              for name, df in named.items()]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def last_not_null(vector: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Latest value of each series that is neither null nor NaN."""
+    valid = vector.filter(F.col("value").isNotNull() & ~F.isnan("value"))
+    return (valid.groupBy(*by).agg(F.max_by(F.struct("eval_ts", "value"), "eval_ts").alias("_l"))
+            .select(*by, F.col("_l.eval_ts").alias("eval_ts"), F.col("_l.value").alias("value")))

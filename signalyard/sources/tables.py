@@ -41,8 +41,15 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def use_utc(spark: SparkSession) -> None:
+    """All days, hours and windows of the jobs are UTC."""
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Batch read of one stored table with its declared column types."""
+    use_utc(spark)
     df = spark.read.parquet(table_path(folder, name))
     schema = SCHEMAS.get(name)
     if schema is None:
@@ -58,6 +65,7 @@ def read_stream(spark: SparkSession, folder: str, name: str,
     The schema is declared, never inferred, so a stream and a batch read of the
     same files give the same columns.
     """
+    use_utc(spark)
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -172,3 +172,10 @@ def test_latest_logs_is_ordered_and_bounded(spark, sf001):
     assert [r["rank"] for r in rows] == list(range(1, 51))
     ts = [r.ts_ns for r in rows]
     assert ts == sorted(ts, reverse=True)
+
+
+def test_promote_labels(spark):
+    df = spark.createDataFrame([({"service.name": "a", "deployment.environment": "prod", "x": "1"},)],
+                               "attributes map<string,string>")
+    r = logs.promote_labels(df).first()
+    assert (r.service_name, r.deployment_environment, r.attributes) == ("a", "prod", {"x": "1"})

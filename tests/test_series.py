@@ -148,3 +148,29 @@ def test_latency_percentiles_rise_with_q(spark, sf001):
     for vals in by_step.values():
         if len(vals) == 3 and not any(math.isnan(v) for v in vals.values()):
             assert vals["p50 (median)"] <= vals["p95"] <= vals["p99"]
+
+
+def test_union_and_last_value(spark):
+    a = spark.createDataFrame([(T0, 1.0), (T0 + dt.timedelta(minutes=1), float("nan"))],
+                              "eval_ts timestamp, value double")
+    b = spark.createDataFrame([(T0, 2.0)], "eval_ts timestamp, value double")
+    u = series.union_series({"p50": a, "p99": b})
+    last = {r.series: r.value for r in series.last_not_null(u, ["series"]).collect()}
+    assert last == {"p50": 1.0, "p99": 2.0}
+
+
+def test_duration_histogram_counts(spark):
+    from signalyard.operators.requests import duration_histogram
+    # Requests made up for the test: two copies of request 1, one null duration.
+    rows = [(1, 0.5, 4.0), (1, 0.5, 4.0), (2, 12.0, 30.0), (3, 25.0, None), (4, 31.0, 2000.0)]
+    df = spark.createDataFrame(
+        [(i, T0 + dt.timedelta(seconds=s), "svc", "GET", 200, d) for i, s, d in rows],
+        "request_id long, ts timestamp, service_name string, http_method string, "
+        "status_code int, duration_ms double")
+    got = [(int((r.export_ts.replace(tzinfo=dt.timezone.utc) - T0).total_seconds()), r["count"], r.sum_ms, r.buckets)
+           for r in duration_histogram(df).orderBy("export_ts").collect()]
+    assert got == [
+        (10, 1, 4.0, [1, 1, 1, 1, 1, 1, 1, 1, 1, 1]),
+        (20, 2, 34.0, [1, 1, 1, 2, 2, 2, 2, 2, 2, 2]),
+        (30, 2, 34.0, [1, 1, 1, 2, 2, 2, 2, 2, 2, 2]),
+        (40, 3, 2034.0, [1, 1, 1, 2, 2, 2, 2, 2, 2, 3])]
