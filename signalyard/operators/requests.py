@@ -175,7 +175,7 @@ def trace_id_ratio_sample(requests: DataFrame, ratio: float = 0.1) -> DataFrame:
     low = F.conv(F.substring("trace_id", 17, 16), 16, 10).cast("decimal(20,0)")
     valid = F.col("trace_id").rlike(r"^[0-9a-fA-F]{32}\z")
     return (distinct_requests(requests).filter(valid)
-            .filter(low < F.lit(cut).cast("decimal(20,0)"))
+            .filter(low < F.lit(str(cut)).cast("decimal(20,0)"))
             .select("request_id", "trace_id", "service_name", "ts"))
 
 
