@@ -110,3 +110,12 @@ def test_call_closure(spark, data_root, spans_rows):
     got = {(r.source, r.target): r.hops
            for r in trace_jobs.service_call_closure(spark, os.path.join(data_root, "odd")).collect()}
     assert got == expected
+
+
+def test_sessions(spark):
+    import datetime as dt
+    t0 = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
+    rows = [("t", t0 + dt.timedelta(seconds=s)) for s in (0, 10, 21, 21.5)] + [("u", t0)]
+    df = spark.createDataFrame(rows, "trace_id string, arrival_ts timestamp")
+    got = sorted((r.trace_id, r.spans) for r in traces.trace_sessions(df).collect())
+    assert got == [("t", 2), ("t", 2), ("u", 1)]
