@@ -121,7 +121,7 @@ def _items(parent: str, field: str) -> str:
 _RES_ATTRS = "try_variant_get(rl, '$.resource.attributes', 'array<variant>')"
 
 
-def log_records(messages: DataFrame) -> DataFrame:
+def log_records(messages: DataFrame, where: F.Column | None = None) -> DataFrame:
     """Flatten log messages into one row per log record.
 
     ``record_index`` is the record's position in document order across the
@@ -134,6 +134,9 @@ def log_records(messages: DataFrame) -> DataFrame:
     arrival_ts, date, service_name, deployment_environment, scope_name,
     severity_number, severity_text, body, trace_id, span_id, attributes,
     rejected, plus body_is_text (the body was a string value).
+
+    ``where`` filters records before copies are removed: copies of a message
+    agree on every column, so a selective search shuffles only its matches.
     """
     flat = (f"flatten(transform(_scopes, (ss, i) -> flatten(transform(ss, (sl, j) -> "
             f"transform({_items('sl', 'logRecords')}, r -> struct(i AS ri, j AS si, r AS rec))))))")
@@ -176,12 +179,14 @@ def log_records(messages: DataFrame) -> DataFrame:
                 F.expr(otlp_attributes_sql("try_variant_get(_r.rec, '$.attributes', 'array<variant>')")).alias("attributes")))
     ts = F.timestamp_micros(F.expr("ts_ns div 1000"))
     arrival_ns = F.unix_micros("arrival_ts") * F.lit(1000)
-    return (rows
+    rows = (rows
             .withColumn("ts", ts)
             .withColumn("date", F.date_format("ts", "yyyy-MM-dd"))
             .withColumn("rejected", F.coalesce(
-                F.col("ts_ns") < arrival_ns - F.lit(MAX_AGE_S * US * 1000), F.lit(False)))
-            .dropDuplicates(RECORD_KEY)
+                F.col("ts_ns") < arrival_ns - F.lit(MAX_AGE_S * US * 1000), F.lit(False))))
+    if where is not None:
+        rows = rows.filter(where)
+    return (rows.dropDuplicates(RECORD_KEY)
             .select(*RECORD_KEY, "ts", "ts_ns", "arrival_ts", "date", "service_name",
                     "deployment_environment", "scope_name", "severity_number",
                     "severity_text", "body", "trace_id", "span_id", "attributes",
@@ -215,10 +220,13 @@ def extract_trace_ids(records: DataFrame) -> DataFrame:
         F.coalesce(F.col("found") == F.lower("trace_id"), F.lit(False)).alias("matches_record"))
 
 
+def grep_predicate(text: str) -> F.Column:
+    return F.col("body_is_text") & F.col("body").contains(F.lit(text))
+
+
 def grep_logs(records: DataFrame, text: str) -> DataFrame:
     """Records whose string body contains ``text`` exactly."""
-    return (records.filter(F.col("body_is_text") & F.col("body").contains(F.lit(text)))
-            .select(*RECORD_KEY, "ts", "service_name", "body"))
+    return records.filter(grep_predicate(text)).select(*RECORD_KEY, "ts", "service_name", "body")
 
 
 def latest_logs(records: DataFrame, limit: int = 1000) -> DataFrame:
@@ -234,14 +242,17 @@ def latest_logs(records: DataFrame, limit: int = 1000) -> DataFrame:
                       *RECORD_KEY, "ts_ns", "service_name", "body")
 
 
+def select_predicate(service: str, min_severity: int, start: str, end: str) -> F.Column:
+    return ((F.col("service_name") == F.lit(service))
+            & (F.col("severity_number") >= F.lit(min_severity))
+            & (F.col("ts") >= F.to_timestamp(F.lit(start)))
+            & (F.col("ts") < F.to_timestamp(F.lit(end))))
+
+
 def select_logs(records: DataFrame, service: str, min_severity: int,
                 start: str, end: str) -> DataFrame:
     """Records of one service at or above a severity within [start, end)."""
-    return (records
-            .filter((F.col("service_name") == F.lit(service))
-                    & (F.col("severity_number") >= F.lit(min_severity))
-                    & (F.col("ts") >= F.to_timestamp(F.lit(start)))
-                    & (F.col("ts") < F.to_timestamp(F.lit(end))))
+    return (records.filter(select_predicate(service, min_severity, start, end))
             .select(*RECORD_KEY, "ts", "severity_number", "body"))
 
 

@@ -39,7 +39,8 @@ def extract_trace_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def grep_logs(spark: SparkSession, folder: str, text: str = "upstream timeout") -> DataFrame:
-    return logs.grep_logs(_records(spark, folder), text)
+    records = logs.log_records(_messages(spark, folder), logs.grep_predicate(text))
+    return logs.grep_logs(records, text)
 
 
 def latest_logs(spark: SparkSession, folder: str, limit: int = 1000) -> DataFrame:
@@ -49,7 +50,9 @@ def latest_logs(spark: SparkSession, folder: str, limit: int = 1000) -> DataFram
 def select_logs(spark: SparkSession, folder: str, service: str = "orders-svc",
                 min_severity: int = 17, start: str = DEFAULT_START,
                 end: str = DEFAULT_END) -> DataFrame:
-    return logs.select_logs(_records(spark, folder), service, min_severity, start, end)
+    where = logs.select_predicate(service, min_severity, start, end)
+    records = logs.log_records(_messages(spark, folder), where)
+    return logs.select_logs(records, service, min_severity, start, end)
 
 
 def log_rate(spark: SparkSession, folder: str, start: str = DEFAULT_START,
