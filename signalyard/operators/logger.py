@@ -11,6 +11,7 @@ from signalyard.functions.text import compact_json
 
 BATCH_RECORDS = 512  # records per export message at most
 BATCH_SECONDS = 5    # flush window of the batch processor
+CONTEXT_ATTRIBUTE = "nestjs.context"  # attribute key that carries the caller context
 
 
 def normalize_severity(calls: DataFrame) -> DataFrame:
@@ -34,7 +35,7 @@ def enrich_logger_calls(calls: DataFrame) -> DataFrame:
                   F.concat(F.lit("trace_id="), F.col("trace_id"), F.lit(" "), F.col("_rendered"))) \
         .otherwise(F.col("_rendered"))
     entries = F.array(
-        F.struct(F.lit("nestjs.context").alias("k"), F.col("context").alias("v"),
+        F.struct(F.lit(CONTEXT_ATTRIBUTE).alias("k"), F.col("context").alias("v"),
                  (F.col("context").isNotNull() & (F.col("context") != "")).alias("keep")),
         F.struct(F.lit("trace_id").alias("k"), F.col("trace_id").alias("v"),
                  F.col("trace_id").isNotNull().alias("keep")),
