@@ -61,8 +61,8 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
     return pd.DataFrame(out, columns=["query_id", "vec_id", "score"]).astype({"query_id": "int64", "vec_id": "int64", "score": "float64"})
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, pivots: int = 128, length: int = 24,
-            candidates: int = 800) -> DataFrame:
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, pivots: int = 256, length: int = 96,
+            candidates: int = 1600) -> DataFrame:
     """The ``k`` nearest vectors by cosine for every query.
 
     Both tables have ``vec_id`` and ``embedding``. Returns ``query_id``,
