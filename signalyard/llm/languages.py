@@ -78,7 +78,7 @@ def learn_languages(docs: DataFrame) -> tuple[list[str], np.ndarray]:
 
     counted = (docs.select("lang", "text").where("lang is not null and text is not null")
                .mapInPandas(count, "lang string, slot long, n long")
-               .groupBy("lang", "slot").agg(F.sum("n").alias("n")).toPandas())
+               .groupBy("lang", "slot").agg(F.sum("n").alias("n")).toArrow().to_pandas())
     languages = sorted(counted["lang"].unique())
     table = np.full((SLOTS, len(languages)), 0.1)
     table[counted["slot"].to_numpy(np.int64), np.searchsorted(languages, counted["lang"].to_numpy(str)) if len(counted) else []] += counted["n"].to_numpy(float)

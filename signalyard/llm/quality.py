@@ -52,7 +52,7 @@ def learn_quality(sample: DataFrame) -> np.ndarray:
     @F.pandas_udf("array<double>")
     def of(texts: pd.Series) -> pd.Series:
         return pd.Series([features(x) for x in texts])
-    rows = sample.select("target", of("text").alias("x")).toPandas()
+    rows = sample.select("target", of("text").alias("x")).toArrow().to_pandas()
     if rows.empty:
         return np.zeros(len(features("")))
     return fit_logistic(np.stack(rows["x"]), rows["target"].to_numpy(float))

@@ -129,7 +129,7 @@ def learn_toxicity(sample: DataFrame, prior: float = 1.0, min_z: float = 4.0, ma
     t, c = F.col("toxic") + prior, F.col("clean") + prior
     lexicon = (counted.withColumn("odds", F.log(t / (toxic + 2 * prior)) - F.log(c / (clean + 2 * prior)))
                .withColumn("z", F.col("odds") / F.sqrt(1 / t + 1 / c)).where(F.col("z") > min_z)
-               .orderBy(F.desc("z"), "term").limit(max_terms).toPandas())
+               .orderBy(F.desc("z"), "term").limit(max_terms).toArrow().to_pandas())
     words_per_text = 500  # turns shares of documents into rates per word
     rates = ((lexicon["clean"] + 0.1) / (clean + 1) / words_per_text).tolist()
     odds = dict(zip(lexicon["term"], lexicon["odds"]))
@@ -140,7 +140,7 @@ def learn_toxicity(sample: DataFrame, prior: float = 1.0, min_z: float = 4.0, ma
         scan = Scanner(model)
         return pd.Series([scan.evidence(*scan.passages(x)) for x in texts], dtype=float)
 
-    seen = sample.select("target", measure("text").alias("evidence")).toPandas()
+    seen = sample.select("target", measure("text").alias("evidence")).toArrow().to_pandas()
     x = np.column_stack([np.ones(len(seen)), np.minimum(seen["evidence"], 10.0)])
     model.curve = tuple(fit_logistic(x, seen["target"].to_numpy(float), ridge=1e-4).tolist())
     return model
