@@ -102,15 +102,15 @@ def otlp_value_text_sql(v: str) -> str:
 _ATTR_VALUE = "variant_get(attr_a, '$.value')"
 
 
-def otlp_attributes_sql(attrs: str) -> str:
+def otlp_attributes_sql(attrs: str, dots: str = ".") -> str:
     """map<string,string> from an OTLP attribute list (array<variant>).
 
-    Entries without a string key are skipped; a repeated key keeps its last
-    value, so ``map_from_entries`` never sees a duplicate.
+    ``dots`` replaces the dots of keys. Entries without a string key are
+    skipped; a key repeated after that keeps its last value, so ``map_from_entries`` never sees a duplicate.
     """
     entries = (f"transform(filter(coalesce({attrs}, CAST(array() AS array<variant>)), "
                f"attr_a -> try_variant_get(attr_a, '$.key', 'string') IS NOT NULL), "
-               f"attr_a -> struct(try_variant_get(attr_a, '$.key', 'string') AS k, "
+               f"attr_a -> struct(replace(try_variant_get(attr_a, '$.key', 'string'), '.', '{dots}') AS k, "
                f"{otlp_value_text_sql(_ATTR_VALUE)} AS v))")
     last_wins = (f"filter({entries}, (attr_e, attr_i) -> NOT exists("
                  f"slice({entries}, attr_i + 2, size({entries})), attr_x -> attr_x.k = attr_e.k))")

@@ -30,5 +30,6 @@ def compact_json(text: Column) -> Column:
 
     Strings are kept byte for byte (escapes included), numbers as written and
     object keys in their order, which a parse-and-print round trip would not do.
+    The repeats are possessive, so a string of any length needs no deep stack.
     """
-    return F.regexp_replace(text, r'("(?:[^"\\]|\\.)*")|[ \t\n\r]+', "$1")
+    return F.regexp_replace(text, r'("(?:[^"\\]++|\\.)*+")|[ \t\n\r]+', "$1")

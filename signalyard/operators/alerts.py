@@ -19,6 +19,10 @@ def _integer_kind(v: str) -> str:
     return f"({s} IN ('TINYINT', 'SMALLINT', 'INT', 'BIGINT') OR {s} RLIKE '^DECIMAL\\\\([0-9]+,0\\\\)$')"
 
 
+# Seconds since 1970 of the years 1 to 9999.
+EPOCH_SECONDS = (-62_135_596_800, 253_402_300_799)
+
+
 def with_alert_fields(alerts: DataFrame) -> DataFrame:
     """Add ``_obj`` (value is a JSON object), ``level_text`` and ``ts_int``.
 
@@ -77,13 +81,14 @@ def dedupe_alerts(alerts: DataFrame) -> DataFrame:
 
 
 def unified_logs(records: DataFrame, alerts: DataFrame) -> DataFrame:
-    """Application records and forwarded alerts in one log table."""
+    """Application records and forwarded alerts in one log table. An alert
+    whose ``ts`` is no time between the years 1 and 9999 takes its arrival."""
     app = records.select(F.lit("app").alias("source"), *MESSAGE_KEY, "record_index", "ts",
                          "service_name", F.col("severity_text").alias("level"), "body")
     f = with_alert_fields(alerts)
     alert_rows = f.select(
         F.lit("alert").alias("source"), *MESSAGE_KEY, F.lit(0).cast("int").alias("record_index"),
-        F.coalesce(F.timestamp_seconds("ts_int"), F.col("arrival_ts")).alias("ts"),
+        F.coalesce(F.when(F.col("ts_int").between(*EPOCH_SECONDS), F.timestamp_seconds("ts_int")), F.col("arrival_ts")).alias("ts"),
         F.lit(None).cast("string").alias("service_name"), F.col("level_text").alias("level"),
         F.col("value").alias("body"))
     return app.unionByName(alert_rows)

@@ -3,10 +3,8 @@ named samples, exemplars and the scrape resampling of the metric store."""
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
 
 from signalyard.functions.json import (
     is_object_sql, otlp_attributes_sql, resource_attr_sql, whole_json_sql)
@@ -21,38 +19,15 @@ _POINT_ATTRS = "try_variant_get(_p.pt, '$.attributes', 'array<variant>')"
 UNIT_SUFFIXES = {"ms": "_milliseconds", "s": "_seconds", "By": "_bytes"}
 
 
-def _python_json_check():
-    """Pandas UDF: strict check with Python's own JSON reader, for the few
-    texts the JVM parser rejects but Python accepts (repeated object keys).
-    Built in a function so the worker receives it by value."""
-    def check_batch(values: pd.Series) -> pd.Series:
-        import json as _json
-
-        def check(text):
-            if text is None:
-                return None
-            try:
-                _json.loads(text)
-            except ValueError:
-                return False
-            return True
-        return values.map(check)
-    return F.pandas_udf(check_batch, BooleanType())
-
-
-def json_text_valid(value: F.Column, value_sql: str = "value") -> F.Column:
+def json_text_valid(value_sql: str = "value") -> F.Column:
     """True when the whole text is one JSON value (NaN and Infinity allowed,
-    trailing text not). Decided in the JVM; only texts it rejects are handed,
-    one Arrow batch at a time, to Python's reader for a second opinion."""
-    fast = F.expr(f"{whole_json_sql(value_sql)} IS NOT NULL")
-    second = _python_json_check()(F.when(~fast & value.isNotNull(), value))
-    return (F.when(value.isNull(), F.lit(False)).when(fast, F.lit(True))
-            .otherwise(F.coalesce(second, F.lit(False))))
+    repeated object keys allowed, trailing text not)."""
+    return F.expr(f"{whole_json_sql(value_sql)} IS NOT NULL")
 
 
 def label_metric_batches(messages: DataFrame) -> DataFrame:
     """``metric_batches_received`` for a valid JSON message, else ``parse_error``."""
-    label = F.when(json_text_valid(F.col("value")), F.lit("metric_batches_received")) \
+    label = F.when(json_text_valid(), F.lit("metric_batches_received")) \
         .otherwise(F.lit("parse_error"))
     return messages.select(*MESSAGE_KEY, "arrival_ts", label.alias("label"))
 
@@ -63,8 +38,12 @@ def metric_line(label: F.Column, n: F.Column, window_s: int) -> F.Column:
 
 def metric_batch_counts(messages: DataFrame, window_s: int = 10) -> DataFrame:
     """Messages per label and tumbling window of arrival time."""
-    labelled = label_metric_batches(messages).dropDuplicates(MESSAGE_KEY)
-    counted = (labelled.groupBy(F.window("arrival_ts", f"{window_s} seconds").start.alias("window_start"),
+    return count_labels(label_metric_batches(messages), window_s)
+
+
+def count_labels(labelled: DataFrame, window_s: int = 10) -> DataFrame:
+    """Counts and their printed lines per window; copies of a message count once."""
+    counted = (labelled.dropDuplicates(MESSAGE_KEY).groupBy(F.window("arrival_ts", f"{window_s} seconds").start.alias("window_start"),
                                 "label")
                .agg(F.count(F.lit(1)).alias("n")))
     return counted.select("window_start", "label", "n",
@@ -119,8 +98,7 @@ def metric_samples(messages: DataFrame) -> DataFrame:
     kafka_partition, kafka_offset.
     """
     pts = _metric_points(messages.dropDuplicates(MESSAGE_KEY))
-    attrs = F.transform_keys(F.expr(otlp_attributes_sql(_POINT_ATTRS)),
-                             lambda k, v: F.regexp_replace(k, r"\.", "_"))
+    attrs = F.expr(otlp_attributes_sql(_POINT_ATTRS, dots="_"))
     own = F.map_filter(attrs, lambda k, v: ~k.isin("exported_job", "exported_instance", "le"))
     res = F.expr("_res[_p.ri]")
     ident = F.map_filter(F.create_map(F.lit("exported_job"), res["job"],

@@ -67,12 +67,12 @@ def approx_latency_percentiles(requests: DataFrame, accuracy: int = 10000) -> Da
 
 
 def approx_distinct_users(requests: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct callers per service and day; copies
-    of a request do not change a sketch, so no dedupe shuffle is needed for it.
-    The request count is exact."""
-    return (requests.groupBy("service_name", F.date_format("ts", "yyyy-MM-dd").alias("day"))
+    """HyperLogLog++ estimate of distinct callers per service and day, and the
+    exact request count. Copies go first: counting distinct requests beside a
+    sketch would carry one sketch per request through the shuffle."""
+    return (distinct_requests(requests.select("request_id", "service_name", "ts", "user_id")).groupBy("service_name", F.date_format("ts", "yyyy-MM-dd").alias("day"))
             .agg(F.approx_count_distinct("user_id", rsd).alias("users"),
-                 F.countDistinct("request_id").alias("requests")))
+                 F.count("request_id").alias("requests")))
 
 
 def top_users(requests: DataFrame, k: int = 20) -> DataFrame:

@@ -77,8 +77,12 @@ def span_arrivals(batches: DataFrame) -> DataFrame:
 def spans(batches: DataFrame) -> DataFrame:
     """One row per (trace_id, span_id); a span exported more than once keeps
     the copy with the earliest arrival (then smallest batch_id)."""
-    arrivals = span_arrivals(batches).filter(
-        F.col("trace_id").isNotNull() & F.col("span_id").isNotNull())
+    return first_copies(span_arrivals(batches))
+
+
+def first_copies(arrivals: DataFrame) -> DataFrame:
+    """The earliest copy of every identified span among ``span_arrivals``."""
+    arrivals = arrivals.filter(F.col("trace_id").isNotNull() & F.col("span_id").isNotNull())
     payload = [c for c in SPAN_COLUMNS if c not in ("trace_id", "span_id")]
     first = F.struct("arrival_ts", "batch_id")
     # One min_by per column, so Catalyst drops the columns a caller never

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalyard.operators import logs
+from signalyard.operators import logs, traces
+from signalyard.operators import metric_messages as mm
 from signalyard.operators import requests as req
 from signalyard.session import run_folder
 from signalyard.sources.store import read_stored
@@ -20,16 +21,14 @@ from signalyard.streaming import jobs
 
 def error_alerting_stream(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "error_alerting")
-    jobs.run_error_alerting(spark, folder, f"{run}/alerts", f"{run}/checkpoint", drain=True)
-    return read_stored(spark, f"{run}/alerts").select("ts", "level", "count",
-                                                      "window_seconds", "value")
+    jobs.run_error_alerting(spark, folder, f"{run}/errors", f"{run}/checkpoint")
+    return jobs.alert_table(spark, f"{run}/errors")
 
 
 def metric_batch_counting_stream(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "metric_counting")
-    jobs.run_metric_counting(spark, folder, f"{run}/counts", f"{run}/checkpoint",
-                             echo=False, drain=True)
-    return read_stored(spark, f"{run}/counts").select("window_start", "label", "n", "line")
+    jobs.run_metric_counting(spark, folder, f"{run}/labels", f"{run}/checkpoint")
+    return jobs.metric_count_table(spark, f"{run}/labels")
 
 
 def alert_forwarding_stream(spark: SparkSession, folder: str, url: str | None = None,
@@ -50,26 +49,24 @@ def request_minute_stats_stream(spark: SparkSession, folder: str) -> DataFrame:
 def log_ingest(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "log_ingest")
     jobs.run_log_ingest(spark, folder, f"{run}/store", f"{run}/checkpoint")
-    stored = read_stored(spark, f"{run}/store/logs")
-    rejected = f"{run}/store/rejects"
-    from signalyard.sources.store import table_exists
-    if table_exists(spark, rejected):
-        stored = stored.unionByName(read_stored(spark, rejected))
-    return stored.withColumn("date", F.col("date").cast("string")).select(*logs.LOG_TABLE_COLUMNS)
+    schema = logs.log_records(read_table(spark, folder, "log_batches")).select(*logs.LOG_TABLE_COLUMNS).schema
+    parts = [read_stored(spark, f"{run}/store/{name}", schema).select(*logs.LOG_TABLE_COLUMNS) for name in ("logs", "rejects")]
+    return parts[0].union(parts[1])
 
 
 def metric_ingest(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "metric_ingest")
     jobs.run_metric_ingest(spark, folder, f"{run}/store", f"{run}/checkpoint")
-    return read_stored(spark, f"{run}/store/samples").select(
+    schema = mm.metric_samples(read_table(spark, folder, "metric_batches")).schema
+    return read_stored(spark, f"{run}/store/samples", schema).select(
         "metric", "labels", "ts", "value", "kafka_partition", "kafka_offset")
 
 
 def trace_ingest(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "trace_ingest")
     jobs.run_trace_ingest(spark, folder, f"{run}/store", f"{run}/checkpoint")
-    from signalyard.operators.traces import SPAN_COLUMNS
-    return read_stored(spark, f"{run}/store/spans").select(*SPAN_COLUMNS)
+    schema = traces.span_arrivals(read_table(spark, folder, "trace_batches")).schema
+    return traces.first_copies(read_stored(spark, f"{run}/store/spans", schema))
 
 
 def request_table_upsert(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,9 +42,11 @@ def table_path(folder: str, name: str) -> str:
 
 
 def use_utc(spark: SparkSession) -> None:
-    """All days, hours and windows of the jobs are UTC."""
+    """All days, hours and windows of the jobs are UTC; JSON is read leniently."""
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # A JSON object may repeat a key; the last value counts.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

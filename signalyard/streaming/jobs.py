@@ -3,9 +3,10 @@ forwarding, per-minute request statistics and the three ingest jobs.
 
 Every job reads a landing folder (or Kafka, through
 ``sources.tables.read_kafka_topic``) with a declared schema, keeps its
-progress in a checkpoint folder and can be stopped and resumed. Jobs that
-write tables from ``foreachBatch`` make each micro-batch idempotent, so a
-batch replayed after a failure does not duplicate rows.
+progress in a checkpoint folder and can be stopped and resumed. Every
+micro-batch writes into its own ``batch`` partition of each table and replaces
+it when replayed, so a failure between two writes neither loses nor repeats
+rows. A table therefore belongs to one checkpoint folder.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from signalyard.operators import logs
 from signalyard.operators import metric_messages as mm
 from signalyard.operators import traces
 from signalyard.sources.store import read_stored, table_exists
-from signalyard.sources.tables import MESSAGE_KEY, read_stream, read_table
+from signalyard.sources.tables import MESSAGE_KEY, read_stream
 
 US = 1_000_000
 
@@ -33,104 +34,79 @@ def _start(writer, available_now: bool):
     return writer.start()
 
 
+def _write_batch(df: DataFrame, path: str, batch_id: int, *partitions: str) -> None:
+    """Write one micro-batch's rows, replacing what an earlier try of it left."""
+    (df.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch", *partitions).parquet(path))
+
+
 # ----------------------------------------------------------------------------
 # Error alerting: log topic -> 60 s windows -> alert topic
 # ----------------------------------------------------------------------------
 
-def error_alert_stream(messages: DataFrame, window_s: int = 60, threshold: int = 17,
-                       delay: str = "10 seconds") -> DataFrame:
-    """Alerts from a stream of log messages, one row per closed window.
+def run_error_alerting(spark: SparkSession, source_folder: str, errors_path: str,
+                       checkpoint: str, threshold: int = 17, available_now: bool = True):
+    """Keep the error count of every message with errors; ``alert_table`` sums
+    them into windows.
 
-    The error count is summed over every message and filtered afterwards: if
-    only error messages reached the window, the watermark would advance only
-    when the next error arrived.
-    """
-    classified = (logs.classify_messages(messages, threshold)
-                  .select(*MESSAGE_KEY, "arrival_ts", "errors")
-                  .withWatermark("arrival_ts", delay)
-                  .dropDuplicatesWithinWatermark(MESSAGE_KEY))
-    windows = (classified.groupBy(F.window("arrival_ts", f"{window_s} seconds"))
-               .agg(F.sum("errors").alias("count")))
-    ts = F.unix_seconds(F.col("window.end"))
-    return (windows.filter(F.col("count") > 0)
-            .select(ts.alias("ts"), F.lit("ERROR").alias("level"),
-                    F.col("count").cast("bigint").alias("count"),
-                    F.lit(window_s).cast("int").alias("window_seconds"),
-                    logs.alert_json(F.col("count"), F.lit(window_s), ts).alias("value")))
-
-
-def run_error_alerting(spark: SparkSession, source_folder: str, alerts_path: str,
-                       checkpoint: str, window_s: int = 60, threshold: int = 17,
-                       delay: str = "10 seconds", available_now: bool = True,
-                       drain: bool = False):
-    """Run the alert job into an alert table (a Kafka sink works the same way
-    with ``format("kafka")`` and the ``value`` column).
-
-    ``drain`` is for replays of a finished topic: windows still open when the
-    input ends (within ``delay`` of the last arrival) are computed in batch and
-    appended, so the table holds every window. Do not resume the stream on new
-    data after draining.
+    A message counts however late it is read, for example from a partition
+    that lags after a restart, and a window is complete as soon as its
+    messages are stored.
     """
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        counted = logs.classify_messages(batch, threshold).select(*MESSAGE_KEY, "arrival_ts", "errors")
+        _write_batch(counted.filter(F.col("errors") > 0), errors_path, batch_id)
+
     stream = read_stream(spark, source_folder, "log_batches")
-    q = _start(error_alert_stream(stream, window_s, threshold, delay).writeStream
-               .format("parquet").option("path", alerts_path)
-               .option("checkpointLocation", checkpoint).outputMode("append"), available_now)
+    q = _start(stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint), available_now)
     q.awaitTermination()
-    if drain:
-        emitted = read_stored(spark, alerts_path) if table_exists(spark, alerts_path) else None
-        last = emitted.agg(F.max("ts")).first()[0] if emitted is not None else None
-        rest = logs.error_alerts(read_table(spark, source_folder, "log_batches"), window_s, threshold)
-        if last is not None:
-            rest = rest.filter(F.col("ts") > F.lit(last))
-        rest.write.mode("append").parquet(alerts_path)
     return q
 
 
+def alert_table(spark: SparkSession, errors_path: str, window_s: int = 60) -> DataFrame:
+    """One alert per window with errors, from the stored counts. A message
+    delivered more than once counts once."""
+    schema = "kafka_partition int, kafka_offset bigint, arrival_ts timestamp, errors bigint, batch bigint"
+    counts = read_stored(spark, errors_path, schema).dropDuplicates(MESSAGE_KEY)
+    windows = counts.groupBy(F.window("arrival_ts", f"{window_s} seconds")).agg(F.sum("errors").alias("count"))
+    ts = F.unix_seconds(F.col("window.end"))
+    return windows.select(ts.alias("ts"), F.lit("ERROR").alias("level"), F.col("count").cast("bigint").alias("count"),
+                          F.lit(window_s).cast("int").alias("window_seconds"),
+                          logs.alert_json(F.col("count"), F.lit(window_s), ts).alias("value"))
+
+
 # ----------------------------------------------------------------------------
 # Metric batch counting: metric topic -> 10 s windows -> console lines
 # ----------------------------------------------------------------------------
 
-def metric_count_stream(messages: DataFrame, window_s: int = 10,
-                        delay: str = "10 seconds") -> DataFrame:
-    labelled = (mm.label_metric_batches(messages).withWatermark("arrival_ts", delay)
-                .dropDuplicatesWithinWatermark(MESSAGE_KEY))
-    counted = (labelled.groupBy(F.window("arrival_ts", f"{window_s} seconds"), "label")
-               .agg(F.count(F.lit(1)).alias("n")))
-    return counted.select(F.col("window.start").alias("window_start"), "label", "n",
-                          mm.metric_line(F.col("label"), F.col("n"), window_s).alias("line"))
-
-
-def run_metric_counting(spark: SparkSession, source_folder: str, counts_path: str,
-                        checkpoint: str, window_s: int = 10, delay: str = "10 seconds",
-                        available_now: bool = True, echo: bool = True, drain: bool = False):
-    """Count metric batches per window, print each line and keep the counts.
-
-    Each micro-batch overwrites only its own ``batch`` partition, so a replay
-    of the batch leaves one copy.
-    """
+def run_metric_counting(spark: SparkSession, source_folder: str, labels_path: str,
+                        checkpoint: str, window_s: int = 10, available_now: bool = True, echo: bool = True):
+    """Keep the label of every metric message; ``metric_count_table`` counts
+    them per window. With ``echo`` each micro-batch prints a line for every
+    window it touched."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        out = batch.withColumn("batch", F.lit(batch_id)).persist()
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(counts_path))
+        _write_batch(mm.label_metric_batches(batch), labels_path, batch_id)
         if echo:
-            for row in out.select("line").toLocalIterator():
+            touched = (read_stored(spark, labels_path, LABEL_SCHEMA).filter(F.col("batch") == batch_id)
+                       .select(F.window("arrival_ts", f"{window_s} seconds").start.alias("window_start")).distinct())
+            lines = metric_count_table(spark, labels_path, window_s).join(touched, "window_start", "left_semi")
+            for row in lines.orderBy("window_start", "label").select("line").toLocalIterator():
                 print(row.line)
-        out.unpersist()
 
     stream = read_stream(spark, source_folder, "metric_batches")
-    q = _start(metric_count_stream(stream, window_s, delay).writeStream.foreachBatch(sink)
-               .option("checkpointLocation", checkpoint).outputMode("append"), available_now)
+    q = _start(stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint), available_now)
     q.awaitTermination()
-    if drain:
-        emitted = read_stored(spark, counts_path) if table_exists(spark, counts_path) else None
-        last = emitted.agg(F.max("window_start")).first()[0] if emitted is not None else None
-        rest = mm.metric_batch_counts(read_table(spark, source_folder, "metric_batches"), window_s)
-        if last is not None:
-            rest = rest.filter(F.col("window_start") > F.lit(last))
-        rest.withColumn("batch", F.lit(-1)).write.mode("append").partitionBy("batch").parquet(counts_path)
     return q
 
 
+LABEL_SCHEMA = "kafka_partition int, kafka_offset bigint, arrival_ts timestamp, label string, batch bigint"
+
+
+def metric_count_table(spark: SparkSession, labels_path: str, window_s: int = 10) -> DataFrame:
+    """Messages per label and window, from the stored labels."""
+    return mm.count_labels(read_stored(spark, labels_path, LABEL_SCHEMA), window_s)
+
+
 # ----------------------------------------------------------------------------
 # Alert forwarding: alert topic -> push payload -> HTTP push -> status table
 # ----------------------------------------------------------------------------
@@ -259,36 +235,29 @@ def request_minute_table(spark: SparkSession, table_path: str) -> DataFrame:
 # Ingest jobs
 # ----------------------------------------------------------------------------
 
-def _new_rows(spark: SparkSession, rows: DataFrame, path: str, keys: list[str]) -> DataFrame:
-    if table_exists(spark, path):
-        stored = read_stored(spark, path).select(*keys).distinct()
-        return rows.join(stored, keys, "left_anti")
-    return rows
-
-
-def _append(df: DataFrame, path: str, partition: str | None) -> None:
-    w = df.write.mode("append")
-    if partition:
-        w = w.partitionBy(partition)
-    w.parquet(path)
+def _new_messages(spark: SparkSession, batch: DataFrame, batch_id: int, table_path: str) -> DataFrame:
+    """Messages of the batch that no earlier batch has stored; their offsets
+    are recorded with the batch."""
+    offsets = f"{table_path}/_offsets"
+    messages = batch.dropDuplicates(MESSAGE_KEY)
+    if table_exists(spark, offsets):
+        known = read_stored(spark, offsets, "kafka_partition int, kafka_offset bigint, batch bigint")
+        messages = messages.join(known.filter(F.col("batch") < batch_id).select(*MESSAGE_KEY), MESSAGE_KEY, "left_anti")
+    messages = messages.persist()
+    _write_batch(messages.select(*MESSAGE_KEY), offsets, batch_id)
+    return messages
 
 
 def run_log_ingest(spark: SparkSession, source_folder: str, table_path: str, checkpoint: str,
                    available_now: bool = True):
     """Log topic -> log table by date, rejects table, quarantine of unreadable
-    messages. Offsets already stored are skipped, so a replayed batch or a
-    re-sent offset is written once."""
-    accepted, rejected = f"{table_path}/logs", f"{table_path}/rejects"
-    quarantine = f"{table_path}/quarantine"
-
+    messages. A re-sent offset is written once."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        msgs = batch.dropDuplicates(MESSAGE_KEY)
-        msgs = _new_rows(spark, msgs, f"{table_path}/_offsets", MESSAGE_KEY).persist()
+        msgs = _new_messages(spark, batch, batch_id, table_path)
         records = logs.log_records(msgs).select(*logs.LOG_TABLE_COLUMNS).persist()
-        _append(records.filter(~F.col("rejected")), accepted, "date")
-        _append(records.filter(F.col("rejected")), rejected, "date")
-        _append(logs.unreadable_messages(msgs), quarantine, None)
-        _append(msgs.select(*MESSAGE_KEY), f"{table_path}/_offsets", None)
+        _write_batch(records.filter(~F.col("rejected")), f"{table_path}/logs", batch_id, "date")
+        _write_batch(records.filter(F.col("rejected")), f"{table_path}/rejects", batch_id, "date")
+        _write_batch(logs.unreadable_messages(msgs), f"{table_path}/quarantine", batch_id)
         records.unpersist()
         msgs.unpersist()
 
@@ -302,15 +271,11 @@ def run_log_ingest(spark: SparkSession, source_folder: str, table_path: str, che
 def run_metric_ingest(spark: SparkSession, source_folder: str, table_path: str, checkpoint: str,
                       available_now: bool = True):
     """Metric topic -> named samples by date, quarantine of unreadable messages."""
-    samples_path, quarantine = f"{table_path}/samples", f"{table_path}/quarantine"
-
     def sink(batch: DataFrame, batch_id: int) -> None:
-        msgs = batch.dropDuplicates(MESSAGE_KEY)
-        msgs = _new_rows(spark, msgs, f"{table_path}/_offsets", MESSAGE_KEY).persist()
+        msgs = _new_messages(spark, batch, batch_id, table_path)
         samples = mm.metric_samples(msgs).withColumn("date", F.date_format("ts", "yyyy-MM-dd"))
-        _append(samples, samples_path, "date")
-        _append(logs.unreadable_messages(msgs), quarantine, None)
-        _append(msgs.select(*MESSAGE_KEY), f"{table_path}/_offsets", None)
+        _write_batch(samples, f"{table_path}/samples", batch_id, "date")
+        _write_batch(logs.unreadable_messages(msgs), f"{table_path}/quarantine", batch_id)
         msgs.unpersist()
 
     stream = read_stream(spark, source_folder, "metric_batches")
@@ -322,19 +287,16 @@ def run_metric_ingest(spark: SparkSession, source_folder: str, table_path: str,
 
 def run_trace_ingest(spark: SparkSession, source_folder: str, table_path: str, checkpoint: str,
                      available_now: bool = True):
-    """Trace exports -> one row per span by start day, quarantine of
-    unreadable batches; a span already stored is not written again."""
-    spans_path, quarantine = f"{table_path}/spans", f"{table_path}/quarantine"
-
+    """Trace exports -> arrived spans by start day, quarantine of unreadable
+    batches. ``traces.first_copies`` of the stored spans keeps the earliest
+    copy of each, also when it arrives in a later micro-batch."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         batches = batch.dropDuplicates(["batch_id"]).persist()
-        spans = traces.spans(batches)
-        spans = _new_rows(spark, spans, spans_path, ["trace_id", "span_id"])
-        spans = spans.withColumn("start_date", F.date_format(
+        spans = traces.span_arrivals(batches).withColumn("start_date", F.date_format(
             F.timestamp_micros(F.expr("start_ns div 1000")), "yyyy-MM-dd"))
-        _append(spans, spans_path, "start_date")
+        _write_batch(spans, f"{table_path}/spans", batch_id, "start_date")
         readable = F.coalesce(F.expr(is_object_sql(whole_json_sql("value"))), F.lit(False))
-        _append(batches.filter(~readable), quarantine, None)
+        _write_batch(batches.filter(~readable), f"{table_path}/quarantine", batch_id)
         batches.unpersist()
 
     stream = read_stream(spark, source_folder, "trace_batches")

@@ -29,7 +29,7 @@ def test_json_validity_matches_python(spark):
         except ValueError:
             return False
     df = spark.createDataFrame([(i, t) for i, t in enumerate(TEXTS)], "i int, value string")
-    got = {r.i: r.ok for r in df.select("i", metric_messages.json_text_valid(F.col("value")).alias("ok")).collect()}
+    got = {r.i: r.ok for r in df.select("i", metric_messages.json_text_valid().alias("ok")).collect()}
     assert got == {i: py(t) for i, t in enumerate(TEXTS)}
 
 
@@ -116,3 +116,21 @@ def test_normalize_severity_words(spark, sf001):
     assert rows.get("fatal", (21, "FATAL")) == (21, "FATAL")
     assert rows.get("WARN", (9, "INFO")) == (9, "INFO")
     assert rows.get(None, (9, "INFO")) == (9, "INFO")
+
+
+def test_points_with_clashing_attribute_names(spark):
+    """Dots become underscores, so two attributes may meet; the last one counts. Made up for the test."""
+    attributes = [{"key": k, "value": {"stringValue": v}} for k, v in (("http.method", "GET"), ("http_method", "POST"))]
+    point = {"timeUnixNano": "1769904000000000000", "asDouble": 1.5, "attributes": attributes}
+    text = json.dumps({"resourceMetrics": [{"scopeMetrics": [{"metrics": [{"name": "a.b", "gauge": {"dataPoints": [point]}}]}]}]})
+    df = spark.createDataFrame([(0, 0, text)], "kafka_partition int, kafka_offset long, value string").withColumn(
+        "arrival_ts", F.current_timestamp())
+    rows = metric_messages.metric_samples(df).collect()
+    assert [r["value"] for r in rows] == [1.5] and "POST" in str(rows[0]["labels"])
+
+
+def test_compact_json_of_a_long_string(spark):
+    from signalyard.functions.text import compact_json
+    long = '{"a": "' + 'x \\" ' * 300_000 + '"}'
+    df = spark.createDataFrame([(long,), ('{"b" : [1, 2]}',)], "t string")
+    assert [r[0] for r in df.select(compact_json(F.col("t"))).collect()] == [long.replace('": "', '":"', 1), '{"b":[1,2]}']

@@ -3,12 +3,15 @@ push alerts through an injected transport (no receiver is contacted)."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import tempfile
 import urllib.error
 
+import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from signalyard.operators import logs, metric_messages
 from signalyard.plans import log_jobs, stream_jobs
@@ -35,24 +38,56 @@ def test_error_alerting_equals_batch(spark, sf001):
     assert got == spark_rows(log_jobs.error_alerts(spark, sf001))
 
 
-def test_error_alerting_resumes(spark, sf001):
-    landing = _split_landing(sf001, "log_batches", 4)
-    run = tempfile.mkdtemp(prefix="signalyard-run-")
-    ckpt, out = os.path.join(run, "ckpt"), os.path.join(run, "alerts")
-    files = sorted(os.listdir(os.path.join(landing, "log_batches.parquet")))
-    hold = os.path.join(run, "hold")
-    os.makedirs(hold)
-    for f in files[2:]:
-        shutil.move(os.path.join(landing, "log_batches.parquet", f), os.path.join(hold, f))
-    jobs.run_error_alerting(spark, landing, out, ckpt)
-    first = read_stored(spark, out).count()
-    for f in files[2:]:
-        shutil.move(os.path.join(hold, f), os.path.join(landing, "log_batches.parquet", f))
-    jobs.run_error_alerting(spark, landing, out, ckpt, drain=True)
-    stored = read_stored(spark, out).select("ts", "level", "count", "window_seconds", "value")
-    assert first > 0
-    assert stored.count() == stored.select("ts").distinct().count()
-    assert spark_rows(stored) == spark_rows(logs.error_alerts(read_table(spark, landing, "log_batches")))
+def _write_messages(folder, name, part, rows):
+    """One landed file of (partition, offset, arrival second, value) messages, made up for the test."""
+    os.makedirs(os.path.join(folder, f"{name}.parquet"), exist_ok=True)
+    base = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
+    table = pa.table({"kafka_partition": pa.array([r[0] for r in rows], pa.int32()),
+                      "kafka_offset": pa.array([r[1] for r in rows], pa.int64()),
+                      "arrival_ts": pa.array([base + dt.timedelta(seconds=r[2]) for r in rows], pa.timestamp("us", "UTC")),
+                      "value": [r[3] for r in rows]})
+    pq.write_table(table, os.path.join(folder, f"{name}.parquet", f"part-{part}.parquet"))
+
+
+ERROR = '{"resourceLogs":[{"scopeLogs":[{"logRecords":[{"severityNumber":17,"timeUnixNano":"1769904000000000000","body":{"stringValue":"made up"}}]}]}]}'
+
+
+def test_alerts_count_messages_read_late(spark):
+    """A second partition read minutes behind after a restart, a topic that ends in an error, and a rerun on nothing new."""
+    landing, run = tempfile.mkdtemp(prefix="signalyard-landing-"), tempfile.mkdtemp(prefix="signalyard-run-")
+    errors, progress = os.path.join(run, "errors"), os.path.join(run, "progress")
+    _write_messages(landing, "log_batches", 0, [(0, i, 60 * i, ERROR) for i in range(5)])
+    jobs.run_error_alerting(spark, landing, errors, progress)
+    _write_messages(landing, "log_batches", 1, [(1, i, 60 * i, ERROR) for i in range(5)] + [(0, 0, 0, ERROR)])
+    for _ in range(2):
+        jobs.run_error_alerting(spark, landing, errors, progress)
+        assert sorted(r["count"] for r in jobs.alert_table(spark, errors).collect()) == [2] * 5
+
+
+def test_ingest_survives_failure_between_writes(spark, monkeypatch):
+    landing, run = tempfile.mkdtemp(prefix="signalyard-landing-"), tempfile.mkdtemp(prefix="signalyard-run-")
+    _write_messages(landing, "log_batches", 0, [(0, i, i, ERROR) for i in range(5)])
+    whole, writes = jobs._write_batch, []
+
+    def failing(df, path, *rest):
+        if len(writes) == 2:
+            raise RuntimeError("lost between two writes")
+        writes.append(path)
+        whole(df, path, *rest)
+
+    store, progress = os.path.join(run, "store"), os.path.join(run, "progress")
+    monkeypatch.setattr(jobs, "_write_batch", failing)
+    with pytest.raises(Exception):
+        jobs.run_log_ingest(spark, landing, store, progress)
+    monkeypatch.setattr(jobs, "_write_batch", whole)
+    jobs.run_log_ingest(spark, landing, store, progress)
+    assert read_stored(spark, os.path.join(store, "logs")).count() == 5
+
+
+def test_log_ingest_without_old_records(spark):
+    landing = tempfile.mkdtemp(prefix="signalyard-landing-")
+    _write_messages(landing, "log_batches", 0, [(0, 0, 0, ERROR)])
+    assert stream_jobs.log_ingest(spark, landing).count() == 1
 
 
 def test_metric_counting_equals_batch(spark, sf001):
