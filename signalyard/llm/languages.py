@@ -95,7 +95,7 @@ def identify_languages(docs: DataFrame, model: tuple[list[str], np.ndarray], pen
     log-likelihood that another language must bring per unit of log length.
     """
     names, table = model
-    shared = docs.sparkSession.sparkContext.broadcast(table / np.maximum(table.max(1, keepdims=True), 1e-300))
+    shared = docs.sparkSession.sparkContext.broadcast(table / table.max(1, keepdims=True, initial=1e-300))
 
     @F.pandas_udf("lang_pred string, score double, languages map<string,double>")
     def identify(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
