@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SHARD_ROWS = 50_000
+SHARD_ROWS = 5000
 
 
 def word_count(text: Column) -> Column:
