@@ -3,8 +3,12 @@ the combined log table and reconciliation with the raw logs."""
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from signalyard.functions.json import is_object_sql, variant_kind_sql, whole_json_sql
 from signalyard.operators.logs import error_alerts
@@ -14,9 +18,17 @@ PIPELINE = "flink-alert-forwarder"  # value of the pipeline label on pushed aler
 DEFAULT_ENV = "local"
 
 
-def _integer_kind(v: str) -> str:
-    s = f"schema_of_variant({v})"
-    return f"({s} IN ('TINYINT', 'SMALLINT', 'INT', 'BIGINT') OR {s} RLIKE '^DECIMAL\\\\([0-9]+,0\\\\)$')"
+def _integer_sql(field: str) -> str:
+    """The field as a bigint when it is written as a JSON integer; ``5.0`` is none."""
+    v = f"variant_get(_v, '$.{field}')"
+    return (f"CASE WHEN {is_object_sql('_v')} AND {variant_kind_sql(v)} = 'NUMBER' "
+            f"AND get_json_object(value, '$.{field}') RLIKE '^-?[0-9]+$' THEN try_variant_get({v}, '$', 'bigint') END")
+
+
+@F.pandas_udf(StringType())
+def _printed_level(alerts: pd.Series) -> pd.Series:
+    """The level of each alert text as Python prints it; null stays null."""
+    return alerts.map(lambda text: str(json.loads(text)["level"]), na_action="ignore")
 
 
 # Seconds since 1970 of the years 1 to 9999.
@@ -28,8 +40,9 @@ def with_alert_fields(alerts: DataFrame) -> DataFrame:
 
     level_text follows Python's ``str()`` of the parsed level: 'UNKNOWN' when
     missing, 'None' when null, the text itself for a string, True/False for a
-    boolean and the number as written otherwise. ts_int is the ts field when
-    it is a JSON integer.
+    boolean. Numbers, lists and objects are rare as levels; only their alerts are
+    handed to Python for printing. ts_int is the ts field when it is a JSON
+    integer.
     """
     lv = "variant_get(_v, '$.level')"
     kind = variant_kind_sql(lv)
@@ -38,16 +51,14 @@ def with_alert_fields(alerts: DataFrame) -> DataFrame:
              f"WHEN {kind} = 'NULL' THEN 'None' "
              f"WHEN {kind} = 'STRING' THEN variant_get({lv}, '$', 'string') "
              f"WHEN {kind} = 'BOOLEAN' THEN IF(variant_get({lv}, '$', 'boolean'), 'True', 'False') "
-             f"ELSE to_json({lv}) END")
-    tsv = "variant_get(_v, '$.ts')"
-    ts_int = f"CASE WHEN {is_object_sql('_v')} AND {_integer_kind(tsv)} THEN try_variant_get({tsv}, '$', 'bigint') END"
-    cnt = "variant_get(_v, '$.count')"
-    count_int = f"CASE WHEN {is_object_sql('_v')} AND {_integer_kind(cnt)} THEN try_variant_get({cnt}, '$', 'bigint') END"
+             f"END")
+    other = F.expr(f"CASE WHEN {is_object_sql('_v')} AND {lv} IS NOT NULL "
+                   f"AND {kind} NOT IN ('NULL', 'STRING', 'BOOLEAN') THEN value END")
     return (alerts.withColumn("_v", F.expr(whole_json_sql("value")))
             .withColumn("_obj", F.coalesce(F.expr(is_object_sql("_v")), F.lit(False)))
-            .withColumn("level_text", F.expr(level))
-            .withColumn("ts_int", F.expr(ts_int))
-            .withColumn("count_int", F.expr(count_int))
+            .withColumn("level_text", F.coalesce(F.expr(level), _printed_level(other)))
+            .withColumn("ts_int", F.expr(_integer_sql("ts")))
+            .withColumn("count_int", F.expr(_integer_sql("count")))
             .drop("_v"))
 
 

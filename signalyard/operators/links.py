@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.functions.series import is_5xx
-from signalyard.operators.logs import RECORD_KEY, with_body_trace_id
+from signalyard.operators.logs import RECORD_KEY
 from signalyard.operators.series import US, _ts_us
 from signalyard.operators.traces import trace_info
 
@@ -20,7 +20,7 @@ def logs_to_traces(records: DataFrame, spans_df: DataFrame) -> DataFrame:
     it without replicating log rows.
     """
     info = trace_info(spans_df).withColumnRenamed("trace_id", "found")
-    found = with_body_trace_id(records).select(*RECORD_KEY, "found")
+    found = records.select(*RECORD_KEY, F.col("body_trace_id").alias("found"))
     joined = found.join(info, "found", "left")
     return joined.select(
         *RECORD_KEY, "found",
@@ -33,7 +33,7 @@ def log_trace_coverage(records: DataFrame, spans_df: DataFrame) -> DataFrame:
     """Per service and day: lines, lines naming a trace, lines whose trace is stored."""
     stored = spans_df.select(F.col("trace_id").alias("found")).distinct().withColumn(
         "_stored", F.lit(True))
-    found = with_body_trace_id(records).select("service_name", "ts", "found")
+    found = records.select("service_name", "ts", F.col("body_trace_id").alias("found"))
     joined = found.join(stored, "found", "left")
     return (joined.groupBy("service_name", F.date_format("ts", "yyyy-MM-dd").alias("day"))
             .agg(F.count(F.lit(1)).alias("lines"),

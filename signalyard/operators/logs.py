@@ -133,7 +133,10 @@ def log_records(messages: DataFrame, where: F.Column | None = None) -> DataFrame
     Columns: kafka_partition, kafka_offset, record_index, ts, ts_ns,
     arrival_ts, date, service_name, deployment_environment, scope_name,
     severity_number, severity_text, body, trace_id, span_id, attributes,
-    rejected, plus body_is_text (the body was a string value).
+    rejected, plus body_is_text (the body was a string value) and what queries
+    read from a body: body_bytes, body_trace_id (the trace ID written in a string
+    body, lower case) and body_template. These are computed before copies are
+    removed, so a query that needs no body shuffles none.
 
     ``where`` filters records before copies are removed: copies of a message
     agree on every column, so a selective search shuffles only its matches.
@@ -186,11 +189,14 @@ def log_records(messages: DataFrame, where: F.Column | None = None) -> DataFrame
                 F.col("ts_ns") < arrival_ns - F.lit(MAX_AGE_S * US * 1000), F.lit(False))))
     if where is not None:
         rows = rows.filter(where)
+    text = F.when(F.col("body_is_text"), F.col("body"))
+    rows = rows.withColumns({"body_bytes": F.octet_length("body"), "body_trace_id": trace_id_in_body(text),
+                             "body_template": line_template(text)})
     return (rows.dropDuplicates(RECORD_KEY)
             .select(*RECORD_KEY, "ts", "ts_ns", "arrival_ts", "date", "service_name",
                     "deployment_environment", "scope_name", "severity_number",
                     "severity_text", "body", "trace_id", "span_id", "attributes",
-                    "rejected", "body_is_text"))
+                    "rejected", "body_is_text", "body_bytes", "body_trace_id", "body_template"))
 
 
 LOG_TABLE_COLUMNS = ["kafka_partition", "kafka_offset", "record_index", "ts", "ts_ns",
@@ -207,17 +213,12 @@ def unreadable_messages(messages: DataFrame) -> DataFrame:
             .dropDuplicates(MESSAGE_KEY))
 
 
-def with_body_trace_id(records: DataFrame) -> DataFrame:
-    """Add ``found``: the trace ID written in a string body, lower case."""
-    return records.withColumn(
-        "found", F.when(F.col("body_is_text"), trace_id_in_body(F.col("body"))))
-
-
 def extract_trace_ids(records: DataFrame) -> DataFrame:
-    found = with_body_trace_id(records)
-    return found.select(
-        *RECORD_KEY, "found",
-        F.coalesce(F.col("found") == F.lower("trace_id"), F.lit(False)).alias("matches_record"))
+    """The trace ID written in each record's body, and whether the record carries the same one."""
+    found = F.col("body_trace_id")
+    return records.select(
+        *RECORD_KEY, found.alias("found"),
+        F.coalesce(found == F.lower("trace_id"), F.lit(False)).alias("matches_record"))
 
 
 def grep_predicate(text: str) -> F.Column:
@@ -229,17 +230,19 @@ def grep_logs(records: DataFrame, text: str) -> DataFrame:
     return records.filter(grep_predicate(text)).select(*RECORD_KEY, "ts", "service_name", "body")
 
 
-def latest_logs(records: DataFrame, limit: int = 1000) -> DataFrame:
+def latest_logs(messages: DataFrame, limit: int = 1000) -> DataFrame:
     """The newest ``limit`` records, newest first, ranked 1, 2, ...
 
-    ``orderBy().limit()`` plans as a distributed top-k: each partition keeps its
-    own newest ``limit`` rows and only those reach the final merge.
+    ``orderBy().limit()`` plans as a distributed top-k over record keys and
+    times. Bodies are then read only from the messages of those ``limit``
+    records, which are few enough to broadcast.
     """
-    order = [F.col("ts_ns").desc_nulls_last(), F.col("kafka_partition").asc(),
-             F.col("kafka_offset").asc(), F.col("record_index").asc()]
-    top = records.select(*RECORD_KEY, "ts_ns", "service_name", "body").orderBy(*order).limit(limit)
-    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
-                      *RECORD_KEY, "ts_ns", "service_name", "body")
+    order = [F.col("ts_ns").desc_nulls_last(), *[F.col(c).asc() for c in RECORD_KEY]]
+    top = log_records(messages).select(*RECORD_KEY, "ts_ns").orderBy(*order).limit(limit)
+    ranked = F.broadcast(top.select(*RECORD_KEY, F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank")))
+    holding = messages.join(ranked.select(*MESSAGE_KEY).distinct(), MESSAGE_KEY, "left_semi")
+    return (log_records(holding).join(ranked, RECORD_KEY)
+            .select("rank", *RECORD_KEY, "ts_ns", "service_name", "body").orderBy("rank"))
 
 
 def select_predicate(service: str, min_severity: int, start: str, end: str) -> F.Column:
@@ -278,7 +281,7 @@ def log_volume(records: DataFrame, bucket_s: int = 3600) -> DataFrame:
     return (records.filter(F.col("ts").isNotNull())
             .groupBy(bucket.alias("bucket_start"), "service_name")
             .agg(F.count(F.lit(1)).alias("lines"),
-                 F.coalesce(F.sum(F.octet_length("body")), F.lit(0)).cast("bigint").alias("bytes")))
+                 F.coalesce(F.sum("body_bytes"), F.lit(0)).cast("bigint").alias("bytes")))
 
 
 def log_lateness(records: DataFrame, late_s: int = 60) -> DataFrame:
@@ -296,8 +299,7 @@ def log_lateness(records: DataFrame, late_s: int = 60) -> DataFrame:
 def log_pattern_counts(records: DataFrame) -> DataFrame:
     """Lines per service, severity text and line template."""
     return (records.filter(F.col("body_is_text"))
-            .withColumn("template", line_template(F.col("body")))
-            .groupBy("service_name", "severity_text", "template")
+            .groupBy("service_name", "severity_text", F.col("body_template").alias("template"))
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen")))
 

@@ -44,7 +44,7 @@ def grep_logs(spark: SparkSession, folder: str, text: str = "upstream timeout")
 
 
 def latest_logs(spark: SparkSession, folder: str, limit: int = 1000) -> DataFrame:
-    return logs.latest_logs(_records(spark, folder), limit)
+    return logs.latest_logs(_messages(spark, folder), limit)
 
 
 def select_logs(spark: SparkSession, folder: str, service: str = "orders-svc",
