@@ -90,9 +90,9 @@ def candidates(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     clauses = [(rule.kind, n, gram, len(grams)) for rule in rules
                for n, grams in enumerate(trigram_query(rule.pattern)) for gram in grams]
     grams = sorted({c[2] for c in clauses})
-    lower = F.lower("text")
-    held = F.array_compact(F.array(*[F.when(F.contains(lower, F.lit(g)), F.lit(g)) for g in grams])) if grams else F.array().cast("array<string>")
-    postings = docs.select("doc_id", F.explode(held).alias("gram"))
+    # The lower-case text is a column of its own, so it is made once per text and not once per sequence.
+    held = F.array_compact(F.array(*[F.when(F.contains("lower", F.lit(g)), F.lit(g)) for g in grams])) if grams else F.array().cast("array<string>")
+    postings = docs.select("doc_id", F.lower("text").alias("lower")).select("doc_id", F.explode(held).alias("gram"))
     wanted = docs.sparkSession.createDataFrame(clauses, "kind string, clause int, gram string, size int")
     return (postings.distinct().join(F.broadcast(wanted), "gram").groupBy("doc_id", "kind", "clause", "size").count()
             .where("count = size").groupBy(F.col("doc_id").alias("candidate_id")).agg(F.collect_set("kind").alias("kinds")))
