@@ -51,6 +51,16 @@ def enrich_logger_calls(calls: DataFrame) -> DataFrame:
                     "trace_id", "span_id"))
 
 
+def stamp_resource(enriched: DataFrame, service_version: str = "1.0.0", scope_name: str = "nestjs-app",
+                   scope_version: str = "1.0.0") -> DataFrame:
+    """Records with the resource (service name and version) and the scope that
+    produced them. A record's attributes never change its resource."""
+    resource = F.create_map(F.lit("service.name"), F.col("service_name"), F.lit("service.version"), F.lit(service_version))
+    return enriched.select("call_id", "ts", "severity_number", "severity_text", "body", "attributes",
+                           resource.alias("resource"), F.lit(scope_name).alias("scope_name"),
+                           F.lit(scope_version).alias("scope_version"))
+
+
 def pack_log_batches(enriched: DataFrame, size: int = BATCH_RECORDS,
                      window_s: int = BATCH_SECONDS) -> DataFrame:
     """Cut records into export messages per service and ``window_s`` bucket,

@@ -119,6 +119,10 @@ def _items(parent: str, field: str) -> str:
 
 
 _RES_ATTRS = "try_variant_get(rl, '$.resource.attributes', 'array<variant>')"
+_REC_ATTRS = "try_variant_get(_r.rec, '$.attributes', 'array<variant>')"
+_NO_ITEMS = "CAST(array() AS array<variant>)"
+# Resource attributes that name a log stream; all others are searchable metadata.
+STREAM_LABELS = {"service.name": "service_name", "deployment.environment": "deployment_environment"}
 
 
 def log_records(messages: DataFrame, where: F.Column | None = None) -> DataFrame:
@@ -136,7 +140,9 @@ def log_records(messages: DataFrame, where: F.Column | None = None) -> DataFrame
     rejected, plus body_is_text (the body was a string value) and what queries
     read from a body: body_bytes, body_trace_id (the trace ID written in a string
     body, lower case) and body_template. These are computed before copies are
-    removed, so a query that needs no body shuffles none.
+    removed, so a query that needs no body shuffles none. metadata holds the
+    resource's other attributes and the record's own, with dots in keys as
+    underscores; where keys meet, the record's value stays.
 
     ``where`` filters records before copies are removed: copies of a message
     agree on every column, so a selective search shuffles only its matches.
@@ -151,9 +157,12 @@ def log_records(messages: DataFrame, where: F.Column | None = None) -> DataFrame
               .withColumn("_scopes", F.expr(f"transform(_rls, rl -> {_items('rl', 'scopeLogs')})"))
               .withColumn("_res", F.expr(
                   f"transform(_rls, rl -> struct({resource_attr_sql(_RES_ATTRS, 'service.name')} "
-                  f"AS service_name, {resource_attr_sql(_RES_ATTRS, 'deployment.environment')} AS env))")))
+                  f"AS service_name, {resource_attr_sql(_RES_ATTRS, 'deployment.environment')} AS env))"))
+              .withColumn("_other", F.expr(
+                  f"transform(_rls, rl -> filter(coalesce({_RES_ATTRS}, {_NO_ITEMS}), a -> coalesce("
+                  f"try_variant_get(a, '$.key', 'string'), '') NOT IN {tuple(STREAM_LABELS)}))")))
     exploded = levels.select(
-        *MESSAGE_KEY, "arrival_ts", "_scopes", "_res",
+        *MESSAGE_KEY, "arrival_ts", "_scopes", "_res", "_other",
         F.posexplode(F.expr(flat)).alias("record_index", "_r"))
     sev = "variant_get(_r.rec, '$.severityNumber')"
     body = "variant_get(_r.rec, '$.body')"
@@ -179,7 +188,9 @@ def log_records(messages: DataFrame, where: F.Column | None = None) -> DataFrame
                 F.expr(f"coalesce({variant_kind_sql(string_value)} = 'STRING', false)").alias("body_is_text"),
                 F.expr("nullif(try_variant_get(_r.rec, '$.traceId', 'string'), '')").alias("trace_id"),
                 F.expr("nullif(try_variant_get(_r.rec, '$.spanId', 'string'), '')").alias("span_id"),
-                F.expr(otlp_attributes_sql("try_variant_get(_r.rec, '$.attributes', 'array<variant>')")).alias("attributes")))
+                F.expr(otlp_attributes_sql(_REC_ATTRS)).alias("attributes"),
+                F.expr(otlp_attributes_sql(f"concat(_other[_r.ri], coalesce({_REC_ATTRS}, {_NO_ITEMS}))", dots="_"))
+                .alias("metadata")))
     ts = F.timestamp_micros(F.expr("ts_ns div 1000"))
     arrival_ns = F.unix_micros("arrival_ts") * F.lit(1000)
     rows = (rows
@@ -195,7 +206,7 @@ def log_records(messages: DataFrame, where: F.Column | None = None) -> DataFrame
     return (rows.dropDuplicates(RECORD_KEY)
             .select(*RECORD_KEY, "ts", "ts_ns", "arrival_ts", "date", "service_name",
                     "deployment_environment", "scope_name", "severity_number",
-                    "severity_text", "body", "trace_id", "span_id", "attributes",
+                    "severity_text", "body", "trace_id", "span_id", "attributes", "metadata",
                     "rejected", "body_is_text", "body_bytes", "body_trace_id", "body_template"))
 
 
@@ -304,21 +315,9 @@ def log_pattern_counts(records: DataFrame) -> DataFrame:
                  F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen")))
 
 
-def with_resource(records: DataFrame, service_name: str, service_version: str,
-                  scope_name: str, scope_version: str | None = None) -> DataFrame:
-    """Stamp every record with the emitting service's resource and scope."""
-    return records.withColumns({
-        "service_name": F.lit(service_name), "service_version": F.lit(service_version),
-        "scope_name": F.lit(scope_name), "scope_version": F.lit(scope_version).cast("string")})
-
-
-def promote_labels(records: DataFrame, keys: tuple[str, ...] = ("service.name",
-                                                               "deployment.environment"),
-                   attributes: str = "attributes") -> DataFrame:
-    """Turn the named attributes into label columns (dots become underscores)
-    and keep the other attributes as metadata."""
-    out = records
-    for key in keys:
-        out = out.withColumn(key.replace(".", "_"), F.try_element_at(F.col(attributes), F.lit(key)))
-    rest = F.map_filter(F.col(attributes), lambda k, v: ~k.isin(*keys))
-    return out.withColumn(attributes, rest)
+def promote_labels(records: DataFrame) -> DataFrame:
+    """Log streams: the service and its environment as ``labels`` (none where
+    missing or empty), all other attributes as ``metadata``."""
+    named = F.create_map(*[x for name in STREAM_LABELS.values() for x in (F.lit(name), F.col(name))])
+    return records.select(*RECORD_KEY, "ts", F.map_filter(named, lambda k, v: v.isNotNull() & (v != "")).alias("labels"),
+                          "metadata", "body")

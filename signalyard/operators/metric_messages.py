@@ -77,7 +77,7 @@ def _metric_points(messages: DataFrame) -> DataFrame:
             f"try_variant_get(m, '$.unit', 'string') AS unit, {kind} AS kind, "
             f"coalesce(try_variant_get(m, '$.sum.isMonotonic', 'boolean'), false) AS monotonic, "
             f"p AS pt))))))))")
-    return res.select(*MESSAGE_KEY, "arrival_ts", "_res", F.explode(F.expr(flat)).alias("_p"))
+    return res.select(*MESSAGE_KEY, "arrival_ts", "_res", F.posexplode(F.expr(flat)).alias("_point", "_p"))
 
 
 def metric_base_name(name: F.Column, unit: F.Column) -> F.Column:
@@ -87,17 +87,20 @@ def metric_base_name(name: F.Column, unit: F.Column) -> F.Column:
     return F.concat(F.lit("otel_"), F.regexp_replace(name, r"\.", "_"), suffix)
 
 
-def metric_samples(messages: DataFrame) -> DataFrame:
+def metric_samples(messages: DataFrame, copies: bool = True) -> DataFrame:
     """Named samples from OTLP metric messages, as the metric store names them.
 
     Gauges give one sample; monotonic sums add ``_total``; a histogram point
     gives ``_count``, ``_sum`` and one cumulative ``_bucket`` per bound plus
     ``+Inf``. Labels are the point attributes (dots as underscores) plus
     ``exported_job`` and ``exported_instance`` (and ``le`` for buckets).
-    Distinct messages count once. Columns: metric, labels, ts, value,
-    kafka_partition, kafka_offset.
+    Distinct messages count once: copies are removed on the finished samples,
+    by message and position, so no message text is shuffled. Callers whose
+    messages are distinct, or who remove equal samples anyway, turn that off
+    with ``copies``. Columns: metric, labels, ts, value, kafka_partition,
+    kafka_offset.
     """
-    pts = _metric_points(messages.dropDuplicates(MESSAGE_KEY))
+    pts = _metric_points(messages)
     attrs = F.expr(otlp_attributes_sql(_POINT_ATTRS, dots="_"))
     own = F.map_filter(attrs, lambda k, v: ~k.isin("exported_job", "exported_instance", "le"))
     res = F.expr("_res[_p.ri]")
@@ -134,7 +137,9 @@ def metric_samples(messages: DataFrame) -> DataFrame:
     END""")
     ts = F.timestamp_micros(F.expr("try_cast(try_variant_get(_p.pt, '$.timeUnixNano', 'string') AS bigint) div 1000"))
     out = (df.withColumn("_ts", ts)
-           .select(*MESSAGE_KEY, "_labels", "_ts", F.explode(samples).alias("_s")))
+           .select(*MESSAGE_KEY, "_point", "_labels", "_ts", F.posexplode(samples).alias("_sample", "_s")))
+    if copies:
+        out = out.dropDuplicates([*MESSAGE_KEY, "_point", "_sample"])
     labels = F.when(F.col("_s.le").isNull(), F.col("_labels")).otherwise(
         F.map_concat(F.col("_labels"), F.create_map(F.lit("le"), F.col("_s.le"))))
     return out.select(F.col("_s.metric").alias("metric"), labels.alias("labels"),
@@ -143,7 +148,7 @@ def metric_samples(messages: DataFrame) -> DataFrame:
 
 def exemplars(messages: DataFrame) -> DataFrame:
     """Histogram exemplars of each distinct message in document order."""
-    parsed = messages.dropDuplicates(MESSAGE_KEY).withColumn("_v", F.expr(whole_json_sql("value")))
+    parsed = messages.withColumn("_v", F.expr(whole_json_sql("value")))
     rms = parsed.withColumn("_rms", F.expr(
         f"CASE WHEN {is_object_sql('_v')} THEN coalesce(try_variant_get(_v, "
         f"'$.resourceMetrics', 'array<variant>'), {_EMPTY}) END"))
@@ -162,16 +167,16 @@ def exemplars(messages: DataFrame) -> DataFrame:
         F.timestamp_micros(F.expr(
             "try_cast(try_variant_get(_e.ex, '$.timeUnixNano', 'string') AS bigint) div 1000")).alias("ts"),
         F.expr("try_variant_get(_e.ex, '$.asDouble', 'double')").alias("value"),
-        F.lower(F.expr("try_variant_get(_e.ex, '$.traceId', 'string')")).alias("trace_id"))
+        F.lower(F.expr("try_variant_get(_e.ex, '$.traceId', 'string')")).alias("trace_id")
+    ).dropDuplicates([*MESSAGE_KEY, "exemplar_index"])
 
 
 def exemplars_to_traces(exemplar_rows: DataFrame, spans_df: DataFrame) -> DataFrame:
-    """Each exemplar with whether its trace is stored and the trace's span."""
-    ended = spans_df.filter(F.col("end_ns").isNotNull())
-    span_ms = ended.groupBy("trace_id").agg(
-        ((F.max("end_ns") - F.min("start_ns")) / F.lit(1e6)).alias("trace_ms"))
-    stored = spans_df.select("trace_id").distinct().withColumn("trace_found", F.lit(True))
-    joined = (exemplar_rows.join(stored, "trace_id", "left").join(span_ms, "trace_id", "left"))
+    """Each exemplar with whether its trace is stored and the time its ended spans cover."""
+    stored = spans_df.groupBy("trace_id").agg(
+        F.lit(True).alias("trace_found"),
+        ((F.max("end_ns") - F.min(F.when(F.col("end_ns").isNotNull(), F.col("start_ns")))) / F.lit(1e6)).alias("trace_ms"))
+    joined = exemplar_rows.join(stored, "trace_id", "left")
     return joined.select(*MESSAGE_KEY, "exemplar_index", "service_name", "ts", "value", "trace_id",
                          F.coalesce("trace_found", F.lit(False)).alias("trace_found"), "trace_ms")
 

@@ -30,9 +30,10 @@ def _items(parent: str, field: str) -> str:
             f"{parent}, '$.{field}', 'array<variant>'), {_EMPTY}) ELSE {_EMPTY} END)")
 
 
-def span_arrivals(batches: DataFrame) -> DataFrame:
+def span_arrivals(batches: DataFrame, *keep: str) -> DataFrame:
     """Every span of every trace batch that parses, with the batch's
-    ``batch_id`` and ``arrival_ts`` (a span exported twice appears twice)."""
+    ``batch_id``, ``arrival_ts`` and columns named in ``keep`` (a span exported
+    twice appears twice)."""
     parsed = batches.withColumn("_v", F.expr(whole_json_sql("value")))
     rss = parsed.withColumn("_rss", F.expr(
         f"CASE WHEN {is_object_sql('_v')} THEN coalesce(try_variant_get(_v, "
@@ -41,7 +42,7 @@ def span_arrivals(batches: DataFrame) -> DataFrame:
             f"ss -> transform({_items('ss', 'spans')}, sp -> struct(i AS ri, sp AS sp))))))")
     with_res = rss.withColumn("_svc", F.expr(
         f"transform(_rss, rs -> {resource_attr_sql(_RS_ATTRS, 'service.name')})"))
-    exploded = with_res.select("batch_id", "arrival_ts", "_svc",
+    exploded = with_res.select("batch_id", "arrival_ts", *keep, "_svc",
                                F.explode(F.expr(flat)).alias("_s"))
     sp = "_s.sp"
 
@@ -56,7 +57,7 @@ def span_arrivals(batches: DataFrame) -> DataFrame:
         f"{otlp_attributes_sql(_EVENT_ATTRS)} AS attributes))")
     rows = (exploded.filter(F.expr(is_object_sql(sp)))
             .select(
-                "batch_id", "arrival_ts",
+                "batch_id", "arrival_ts", *keep,
                 F.lower(g("traceId")).alias("trace_id"),
                 F.lower(g("spanId")).alias("span_id"),
                 F.nullif(F.lower(g("parentSpanId")), F.lit("")).alias("parent_span_id"),
@@ -193,13 +194,27 @@ def trace_tree(spans_df: DataFrame, trace_ids: Sequence[str] | DataFrame | None
                       ((F.col("start_ns") - F.col("_t0")) / F.lit(1e6)).alias("offset_ms"))
 
 
-def trace_sessions(arrivals: DataFrame, idle_s: int = 10) -> DataFrame:
+def arrival_counts(batches: DataFrame) -> DataFrame:
+    """Spans per distinct batch and trace (batch_id, trace_id, arrival_ts,
+    spans). Copies of a batch are removed after counting, so no export text is
+    shuffled."""
+    rows = batches.withColumn("_row", F.monotonically_increasing_id())
+    return (span_arrivals(rows, "_row").filter(F.col("trace_id").isNotNull())
+            .groupBy("_row", "batch_id", "trace_id", "arrival_ts").agg(F.count(F.lit(1)).alias("spans"))
+            .dropDuplicates(["batch_id", "trace_id"]).drop("_row"))
+
+
+def trace_sessions(counts: DataFrame, idle_s: int = 10) -> DataFrame:
     """Sessions of span arrivals per trace that close after ``idle_s`` seconds
-    without a new span (an arrival exactly ``idle_s`` later stays in)."""
-    return (arrivals.groupBy("trace_id", F.session_window("arrival_ts", f"{idle_s} seconds"))
+    without a new span (an arrival exactly ``idle_s`` later stays in).
+
+    ``counts`` has trace_id, arrival_ts and spans. Arrivals at the same time
+    are added up first, so a trace's task sorts times and not spans."""
+    times = counts.groupBy("trace_id", "arrival_ts").agg(F.sum("spans").alias("spans"))
+    return (times.groupBy("trace_id", F.session_window("arrival_ts", f"{idle_s} seconds"))
             .agg(F.min("arrival_ts").alias("session_start"),
                  F.max("arrival_ts").alias("session_end"),
-                 F.count(F.lit(1)).alias("spans"))
+                 F.sum("spans").alias("spans"))
             .select("trace_id", "session_start", "session_end", "spans"))
 
 

@@ -18,6 +18,11 @@ def _records(spark: SparkSession, folder: str) -> DataFrame:
     return logs.log_records(_messages(spark, folder))
 
 
+def promote_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Every log record as an entry of a labelled stream with searchable metadata."""
+    return logs.promote_labels(_records(spark, folder))
+
+
 def classify_log_batches(spark: SparkSession, folder: str) -> DataFrame:
     """ERROR / OK / PARSE_ERROR and its count for every distinct log message."""
     return logs.classify_log_batches(_messages(spark, folder))

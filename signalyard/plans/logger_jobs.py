@@ -20,6 +20,12 @@ def enrich_logger_calls(spark: SparkSession, folder: str) -> DataFrame:
     return logger.enrich_logger_calls(_calls(spark, folder)).drop("trace_id", "span_id")
 
 
+def stamp_resource(spark: SparkSession, folder: str, service_version: str = "1.0.0",
+                   scope_name: str = "nestjs-app", scope_version: str = "1.0.0") -> DataFrame:
+    """Logger records that name their service, its version and their scope."""
+    return logger.stamp_resource(logger.enrich_logger_calls(_calls(spark, folder)), service_version, scope_name, scope_version)
+
+
 def pack_log_batches(spark: SparkSession, folder: str) -> DataFrame:
     return logger.pack_log_batches(logger.enrich_logger_calls(_calls(spark, folder)))
 

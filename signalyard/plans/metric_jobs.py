@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 from signalyard.operators import metric_messages as mm
 from signalyard.operators import series_health as sh
 from signalyard.operators import traces
+from signalyard.sources.store import stored_since
 from signalyard.sources.tables import read_table
 
 
@@ -25,7 +28,7 @@ def metric_samples(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scrape_resample(spark: SparkSession, folder: str) -> DataFrame:
-    return mm.scrape_resample(mm.metric_samples(read_table(spark, folder, "metric_batches")))
+    return mm.scrape_resample(mm.metric_samples(read_table(spark, folder, "metric_batches"), copies=False))
 
 
 def exemplars_to_traces(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,7 +54,9 @@ def downsample_samples(spark: SparkSession, folder: str) -> DataFrame:
 
 def retain_samples(spark: SparkSession, folder: str, now: str = "2026-02-22T00:00:00Z",
                    days: int = 15) -> DataFrame:
-    return sh.retain_samples(_scraped(spark, folder), now, days)
+    """Store the samples by day, drop the expired days from the store, and read what is left."""
+    first_day = (datetime.fromisoformat(now).astimezone(timezone.utc) - timedelta(days=days)).date().isoformat()
+    return sh.retain_samples(stored_since(_scraped(spark, folder), "ts", first_day), now, days)
 
 
 # Reference SQL (DuckDB) for the series bookkeeping jobs. Label text is

@@ -69,6 +69,21 @@ def trace_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return traces.first_copies(read_stored(spark, f"{run}/store/spans", schema))
 
 
+def trace_sessions_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Bursts of spans per trace, and which of them are over."""
+    run = run_folder(spark, "trace_sessions")
+    jobs.run_trace_sessions(spark, folder, f"{run}/table", f"{run}/checkpoint")
+    return jobs.session_table(spark, f"{run}/table")
+
+
+def route_signals(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliver all exports to their destinations and report what each holds."""
+    run = run_folder(spark, "routing")
+    for signal in jobs.ROUTES:
+        jobs.run_signal_routing(spark, folder, signal, f"{run}/store", f"{run}/checkpoints/{signal}")
+    return jobs.delivery_report(spark, f"{run}/store")
+
+
 def request_table_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge all landed requests into a request table, then merge them again
     (a rerun); the second merge adds nothing."""

@@ -35,8 +35,7 @@ def trace_tree(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trace_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    batches = read_table(spark, folder, "trace_batches").dropDuplicates(["batch_id"])
-    return traces.trace_sessions(traces.span_arrivals(batches).filter("trace_id IS NOT NULL"))
+    return traces.trace_sessions(traces.arrival_counts(read_table(spark, folder, "trace_batches")))
 
 
 def service_dependency_graph(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signalyard.session import run_folder
+
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = "date",
                 mode: str = "append") -> None:
@@ -43,12 +45,16 @@ def read_range(spark: SparkSession, path: str, start: str, end: str,
                      & (F.col(ts_col) >= lo) & (F.col(ts_col) < hi))
 
 
-def fan_out(df: DataFrame, routes: dict[str, tuple[str, str | None]]) -> None:
-    """Write one micro-batch (or table) unchanged to several destinations,
-    computing it once: ``routes`` maps a name to (path, partition column)."""
-    cached = df.persist()
-    try:
-        for path, part in routes.values():
-            write_table(cached, path, part)
-    finally:
-        cached.unpersist()
+def stored_since(df: DataFrame, ts_col: str, first_day: str) -> DataFrame:
+    """Store rows by UTC day in a new table, drop the partitions of days before
+    ``first_day`` and read the rest. Rows without a time are kept."""
+    spark = df.sparkSession
+    path = run_folder(spark, "retained")
+    df.withColumn("date", F.date_format(ts_col, "yyyy-MM-dd")).write.partitionBy("date").parquet(path)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for entry in files.listStatus(folder):
+        day = entry.getPath().getName().removeprefix("date=")
+        if entry.isDirectory() and day[:1].isdigit() and day < first_day:
+            files.delete(entry.getPath(), True)
+    return spark.read.schema(df.schema).parquet(path)

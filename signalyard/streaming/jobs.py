@@ -1,5 +1,6 @@
 """Structured Streaming jobs: error alerting, metric batch counting, alert
-forwarding, per-minute request statistics and the three ingest jobs.
+forwarding, per-minute request statistics, the three ingest jobs, trace
+sessions and signal routing.
 
 Every job reads a landing folder (or Kafka, through
 ``sources.tables.read_kafka_topic``) with a declared schema, keeps its
@@ -12,6 +13,7 @@ rows. A table therefore belongs to one checkpoint folder.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -235,16 +237,17 @@ def request_minute_table(spark: SparkSession, table_path: str) -> DataFrame:
 # Ingest jobs
 # ----------------------------------------------------------------------------
 
-def _new_messages(spark: SparkSession, batch: DataFrame, batch_id: int, table_path: str) -> DataFrame:
-    """Messages of the batch that no earlier batch has stored; their offsets
-    are recorded with the batch."""
+def _new_messages(spark: SparkSession, batch: DataFrame, batch_id: int, table_path: str,
+                  key: list[str] = MESSAGE_KEY) -> DataFrame:
+    """Messages of the batch that no earlier batch has stored; their keys are
+    recorded with the batch."""
     offsets = f"{table_path}/_offsets"
-    messages = batch.dropDuplicates(MESSAGE_KEY)
+    messages = batch.dropDuplicates(key)
     if table_exists(spark, offsets):
-        known = read_stored(spark, offsets, "kafka_partition int, kafka_offset bigint, batch bigint")
-        messages = messages.join(known.filter(F.col("batch") < batch_id).select(*MESSAGE_KEY), MESSAGE_KEY, "left_anti")
+        known = read_stored(spark, offsets, batch.select(*key, F.lit(0).cast("bigint").alias("batch")).schema)
+        messages = messages.join(known.filter(F.col("batch") < batch_id).select(*key), key, "left_anti")
     messages = messages.persist()
-    _write_batch(messages.select(*MESSAGE_KEY), offsets, batch_id)
+    _write_batch(messages.select(*key), offsets, batch_id)
     return messages
 
 
@@ -273,7 +276,7 @@ def run_metric_ingest(spark: SparkSession, source_folder: str, table_path: str,
     """Metric topic -> named samples by date, quarantine of unreadable messages."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         msgs = _new_messages(spark, batch, batch_id, table_path)
-        samples = mm.metric_samples(msgs).withColumn("date", F.date_format("ts", "yyyy-MM-dd"))
+        samples = mm.metric_samples(msgs, copies=False).withColumn("date", F.date_format("ts", "yyyy-MM-dd"))
         _write_batch(samples, f"{table_path}/samples", batch_id, "date")
         _write_batch(logs.unreadable_messages(msgs), f"{table_path}/quarantine", batch_id)
         msgs.unpersist()
@@ -306,11 +309,69 @@ def run_trace_ingest(spark: SparkSession, source_folder: str, table_path: str, c
     return q
 
 
-def trace_session_stream(batches: DataFrame, idle_s: int = 10, delay: str = "3 minutes") -> DataFrame:
-    """Span-arrival sessions per trace on a stream; a session is emitted when
-    the watermark passes its end."""
-    arrivals = (traces.span_arrivals(batches.withWatermark("arrival_ts", delay)
-                                     .dropDuplicatesWithinWatermark(["batch_id"]))
-                .filter(F.col("trace_id").isNotNull()))
-    return traces.trace_sessions(arrivals, idle_s)
+# ----------------------------------------------------------------------------
+# Trace sessions: trace exports -> bursts of spans per trace
+# ----------------------------------------------------------------------------
+
+def run_trace_sessions(spark: SparkSession, source_folder: str, table_path: str, checkpoint: str,
+                       available_now: bool = True):
+    """Keep how many spans of each trace every export brought, and the newest
+    arrival read; ``session_table`` joins them into sessions, so spans read
+    late still extend, join or add sessions."""
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(traces.arrival_counts(batch), f"{table_path}/arrivals", batch_id)
+        _write_batch(batch.agg(F.max("arrival_ts").alias("newest")), f"{table_path}/clock", batch_id)
+
+    stream = read_stream(spark, source_folder, "trace_batches")
+    q = _start(stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint), available_now)
+    q.awaitTermination()
+    return q
+
+
+def session_table(spark: SparkSession, table_path: str, idle_s: int = 10) -> DataFrame:
+    """Sessions of every trace; ``closed`` once a row more than ``idle_s``
+    seconds after the session's end has been read."""
+    counts = read_stored(spark, f"{table_path}/arrivals", "batch_id bigint, trace_id string, arrival_ts timestamp, spans bigint")
+    newest = read_stored(spark, f"{table_path}/clock", "newest timestamp").agg(F.unix_micros(F.max("newest"))).first()[0]
+    sessions = traces.trace_sessions(counts.dropDuplicates(["batch_id", "trace_id"]), idle_s)
+    return sessions.withColumn("closed", F.unix_micros("session_end") + idle_s * US < F.lit(newest))
+
+
+# ----------------------------------------------------------------------------
+# Signal routing: every export -> all destinations of its signal
+# ----------------------------------------------------------------------------
+
+# Per signal: its landing table, what identifies a message, and its destinations.
+ROUTES = {
+    "traces": ("trace_batches", ["batch_id"], ["debug", "otlp/tempo"]),
+    "metrics": ("metric_batches", MESSAGE_KEY, ["kafka/metrics", "prometheus"]),
+    "logs": ("log_batches", MESSAGE_KEY, ["kafka/logs", "otlphttp/loki"]),
+}
+
+
+def run_signal_routing(spark: SparkSession, source_folder: str, signal: str, store_path: str, checkpoint: str,
+                       available_now: bool = True):
+    """Write every message of a signal unchanged, and once, to the table of
+    each of its destinations, by day of arrival."""
+    table, key, destinations = ROUTES[signal]
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        messages = _new_messages(spark, batch, batch_id, f"{store_path}/{signal}", key)
+        for destination in destinations:
+            _write_batch(messages.withColumn("day", F.date_format("arrival_ts", "yyyy-MM-dd")),
+                         f"{store_path}/{signal}/{destination}", batch_id, "day")
+        messages.unpersist()
+
+    q = _start(read_stream(spark, source_folder, table).writeStream.foreachBatch(sink)
+               .option("checkpointLocation", checkpoint), available_now)
+    q.awaitTermination()
+    return q
+
 
+def delivery_report(spark: SparkSession, store_path: str) -> DataFrame:
+    """Messages and bytes that every destination holds, per day of arrival."""
+    held = [read_stored(spark, f"{store_path}/{signal}/{destination}", "value string, day string")
+            .groupBy(F.lit(signal).alias("signal"), F.lit(destination).alias("destination"), "day")
+            .agg(F.count(F.lit(1)).alias("messages"), F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).alias("bytes"))
+            for signal, (_, _, destinations) in ROUTES.items() for destination in destinations]
+    return reduce(DataFrame.union, held)

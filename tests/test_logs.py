@@ -183,7 +183,19 @@ def test_latest_logs_is_ordered_and_bounded(spark, sf001):
 
 
 def test_promote_labels(spark):
-    df = spark.createDataFrame([({"service.name": "a", "deployment.environment": "prod", "x": "1"},)],
-                               "attributes map<string,string>")
-    r = logs.promote_labels(df).first()
-    assert (r.service_name, r.deployment_environment, r.attributes) == ("a", "prod", {"x": "1"})
+    """Made-up records: clashing and repeated keys, an empty environment, a resource without attributes."""
+    def attributes(*pairs):
+        return [{"key": k, "value": {"stringValue": v}} for k, v in pairs]
+
+    value = json.dumps({"resourceLogs": [
+        {"resource": {"attributes": attributes(("service.name", " Shop "), ("deployment.environment", ""), ("host.name", "h1"), ("zone", "r"))},
+         "scopeLogs": [{"logRecords": [
+             {"timeUnixNano": "1769904000000000000", "body": {"stringValue": "made up"},
+              "attributes": attributes(("host_name", "own"), ("user.id", "1"), ("user.id", "2"), ("service.name", "x"))}]}]},
+        {"scopeLogs": [{"logRecords": [{}]}]}]})
+    messages = spark.createDataFrame([(0, 7, value)] * 2, "kafka_partition int, kafka_offset bigint, value string") \
+        .selectExpr("*", "timestamp'2026-02-01 00:00:00Z' AS arrival_ts")
+    got = {r.record_index: (r.labels, r.metadata, r.body) for r in logs.promote_labels(logs.log_records(messages)).collect()}
+    assert got == {0: ({"service_name": " Shop "},
+                       {"host_name": "own", "zone": "r", "user_id": "2", "service_name": "x"}, "made up"),
+                   1: ({}, {}, None)}

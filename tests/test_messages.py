@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from signalyard.operators import logger, logs, metric_messages
 from signalyard.plans import logger_jobs, metric_jobs
+from signalyard.sources.tables import read_table
 from tests.helpers import spark_rows
 
 # Payload texts made up for the test.
@@ -134,3 +135,47 @@ def test_compact_json_of_a_long_string(spark):
     long = '{"a": "' + 'x \\" ' * 300_000 + '"}'
     df = spark.createDataFrame([(long,), ('{"b" : [1, 2]}',)], "t string")
     assert [r[0] for r in df.select(compact_json(F.col("t"))).collect()] == [long.replace('": "', '":"', 1), '{"b":[1,2]}']
+
+
+def test_resource_stamp(spark, sf001):
+    calls = read_table(spark, sf001, "logger_calls")
+    services = {r.call_id: r.service_name for r in calls.collect()}
+    rows = logger_jobs.stamp_resource(spark, sf001, service_version="2.1").collect()
+    assert len(rows) == calls.count()
+    assert all(r.resource == {"service.name": services[r.call_id], "service.version": "2.1"} for r in rows)
+    assert {(r.scope_name, r.scope_version) for r in rows} == {("nestjs-app", "1.0.0")}
+
+
+def _metric_messages(spark, points, copies=1):
+    """Made-up histogram export, landed ``copies`` times."""
+    value = json.dumps({"resourceMetrics": [{"resource": {"attributes": [{"key": "service.name", "value": {"stringValue": "shop"}}]},
+                                             "scopeMetrics": [{"metrics": points}]}]})
+    return spark.createDataFrame([(0, 1, value)] * copies, "kafka_partition int, kafka_offset bigint, value string") \
+        .selectExpr("*", "timestamp'2026-02-01 00:00:00Z' AS arrival_ts")
+
+
+def test_copies_of_metric_messages(spark):
+    """Two equal points of one message are two samples; a copy of the message adds none."""
+    point = {"timeUnixNano": "1769904001000000000", "asDouble": 2.5}
+    df = _metric_messages(spark, [{"name": "heap", "gauge": {"dataPoints": [point, point]}}], copies=3)
+    assert [r.value for r in metric_messages.metric_samples(df).collect()] == [2.5, 2.5]
+
+
+def test_scrape_times(spark):
+    """A sample at second 1 answers the scrapes after it for five minutes, until a newer one does."""
+    points = [{"timeUnixNano": f"{1769904000 + s}000000000", "asDouble": v} for s, v in ((1, 1.0), (30, 2.0))]
+    df = _metric_messages(spark, [{"name": "heap", "gauge": {"dataPoints": points}}], copies=2)
+    samples = metric_messages.metric_samples(df, copies=False)
+    got = {int(r.ts.timestamp()) - 1769904000: r.value for r in metric_messages.scrape_resample(samples).collect()}
+    assert got == {15: 1.0} | {s: 2.0 for s in range(30, 330, 15)}
+
+
+def test_exemplars_and_their_traces(spark):
+    """Stored with ended spans, stored without any, and not stored."""
+    exemplars = [{"timeUnixNano": "1769904001000000000", "asDouble": 5.0, "traceId": t} for t in ("AA", "bb", "cc")]
+    df = _metric_messages(spark, [{"name": "d", "histogram": {"dataPoints": [{"exemplars": exemplars}]}}], copies=2)
+    spans = spark.createDataFrame([("aa", 1_000_000, 4_000_000), ("aa", 2_000_000, 6_000_000), ("aa", 0, None), ("bb", 1, None)],
+                                  "trace_id string, start_ns bigint, end_ns bigint")
+    rows = metric_messages.exemplars_to_traces(metric_messages.exemplars(df), spans).collect()
+    assert sorted((r.exemplar_index, r.trace_id, r.trace_found, r.trace_ms, r.service_name) for r in rows) == [
+        (0, "aa", True, 5.0, "shop"), (1, "bb", True, None, "shop"), (2, "cc", False, None, "shop")]

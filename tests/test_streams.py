@@ -4,6 +4,7 @@ push alerts through an injected transport (no receiver is contacted)."""
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import shutil
 import tempfile
@@ -15,7 +16,7 @@ import pytest
 
 from signalyard.operators import logs, metric_messages
 from signalyard.plans import log_jobs, stream_jobs
-from signalyard.sources.store import read_stored
+from signalyard.sources.store import read_stored, stored_since
 from signalyard.sources.tables import read_table
 from signalyard.streaming import jobs
 from tests.helpers import spark_rows
@@ -124,3 +125,61 @@ def test_ingest_equals_batch(spark, sf001):
     stored = stream_jobs.log_ingest(spark, sf001)
     assert spark_rows(stored.drop("attributes")) == spark_rows(
         log_jobs.log_records(spark, sf001).drop("attributes"))
+
+
+def _write_exports(folder, part, rows):
+    """One landed file of (batch, arrival second, trace IDs) span exports, made up for the test."""
+    os.makedirs(os.path.join(folder, "trace_batches.parquet"), exist_ok=True)
+    base = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
+    text = lambda traces: None if traces is None else json.dumps(
+        {"resourceSpans": [{"scopeSpans": [{"spans": [{"traceId": t, "spanId": str(i)} for i, t in enumerate(traces)]}]}]})
+    pq.write_table(pa.table({"batch_id": pa.array([r[0] for r in rows], pa.int64()),
+                             "arrival_ts": pa.array([base + dt.timedelta(seconds=r[1]) for r in rows], pa.timestamp("us", "UTC")),
+                             "value": pa.array([text(r[2]) for r in rows], pa.string())}),
+                   os.path.join(folder, "trace_batches.parquet", f"part-{part}.parquet"))
+
+
+def test_sessions_take_in_late_spans(spark):
+    """A late export joins two sessions after a restart; a copy adds nothing; an unreadable export moves the clock."""
+    landing, run = tempfile.mkdtemp(prefix="signalyard-landing-"), tempfile.mkdtemp(prefix="signalyard-run-")
+    table, progress = os.path.join(run, "table"), os.path.join(run, "progress")
+
+    def sessions():
+        jobs.run_trace_sessions(spark, landing, table, progress)
+        base = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc).timestamp()
+        return sorted((r.trace_id, r.session_start.timestamp() - base, r.session_end.timestamp() - base, r.spans, r.closed)
+                      for r in jobs.session_table(spark, table).collect())
+
+    _write_exports(landing, 0, [(1, 0, ["A", "a", "b"]), (2, 15, ["a"])])
+    assert sessions() == [("a", 0, 0, 2, True), ("a", 15, 15, 1, False), ("b", 0, 0, 1, True)]
+    _write_exports(landing, 1, [(3, 8, ["a"]), (1, 0, ["A", "a", "b"]), (4, 26, None)])
+    assert sessions() == [("a", 0, 15, 4, True), ("b", 0, 0, 1, True)]
+
+
+def test_routing_delivers_each_message_once(spark):
+    landing, run = tempfile.mkdtemp(prefix="signalyard-landing-"), tempfile.mkdtemp(prefix="signalyard-run-")
+    store = os.path.join(run, "store")
+
+    def report():
+        for signal in jobs.ROUTES:
+            jobs.run_signal_routing(spark, landing, signal, store, os.path.join(run, signal))
+        return sorted(tuple(r) for r in jobs.delivery_report(spark, store).collect())
+
+    _write_exports(landing, 0, [(1, 0, None), (1, 0, None)])
+    _write_messages(landing, "metric_batches", 0, [(0, 0, 0, "{cut off"), (0, 1, 90_000, "é")])
+    _write_messages(landing, "log_batches", 0, [(0, 0, 0, ERROR)])
+    first = report()
+    assert first == sorted(
+        [("traces", d, "2026-02-01", 1, 0) for d in ("debug", "otlp/tempo")]
+        + [("metrics", d, day, 1, n) for d in ("kafka/metrics", "prometheus") for day, n in (("2026-02-01", 8), ("2026-02-02", 2))]
+        + [("logs", d, "2026-02-01", 1, len(ERROR)) for d in ("kafka/logs", "otlphttp/loki")])
+    _write_messages(landing, "metric_batches", 1, [(0, 1, 90_000, "é")])
+    assert report() == first
+
+
+def test_retention_drops_expired_days(spark):
+    base = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
+    df = spark.createDataFrame([(base + dt.timedelta(days=d), d) for d in range(4)], "ts timestamp, n int")
+    left = stored_since(df, "ts", "2026-02-03")
+    assert sorted(r.n for r in left.collect()) == [2, 3]
+    assert len({os.path.dirname(f) for f in left.inputFiles()}) == 2

@@ -116,6 +116,6 @@ def test_sessions(spark):
     import datetime as dt
     t0 = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
     rows = [("t", t0 + dt.timedelta(seconds=s)) for s in (0, 10, 21, 21.5)] + [("u", t0)]
-    df = spark.createDataFrame(rows, "trace_id string, arrival_ts timestamp")
+    df = spark.createDataFrame([(*r, 1) for r in rows], "trace_id string, arrival_ts timestamp, spans bigint")
     got = sorted((r.trace_id, r.spans) for r in traces.trace_sessions(df).collect())
     assert got == [("t", 2), ("t", 2), ("u", 1)]
