@@ -352,14 +352,13 @@ ROUTES = {
 def run_signal_routing(spark: SparkSession, source_folder: str, signal: str, store_path: str, checkpoint: str,
                        available_now: bool = True):
     """Write every message of a signal unchanged, and once, to the table of
-    each of its destinations, by day of arrival."""
+    each of its destinations."""
     table, key, destinations = ROUTES[signal]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         messages = _new_messages(spark, batch, batch_id, f"{store_path}/{signal}", key)
         for destination in destinations:
-            _write_batch(messages.withColumn("day", F.date_format("arrival_ts", "yyyy-MM-dd")),
-                         f"{store_path}/{signal}/{destination}", batch_id, "day")
+            _write_batch(messages, f"{store_path}/{signal}/{destination}", batch_id)
         messages.unpersist()
 
     q = _start(read_stream(spark, source_folder, table).writeStream.foreachBatch(sink)
@@ -370,8 +369,9 @@ def run_signal_routing(spark: SparkSession, source_folder: str, signal: str, sto
 
 def delivery_report(spark: SparkSession, store_path: str) -> DataFrame:
     """Messages and bytes that every destination holds, per day of arrival."""
-    held = [read_stored(spark, f"{store_path}/{signal}/{destination}", "value string, day string")
-            .groupBy(F.lit(signal).alias("signal"), F.lit(destination).alias("destination"), "day")
+    held = [read_stored(spark, f"{store_path}/{signal}/{destination}", "arrival_ts timestamp, value string")
+            .groupBy(F.lit(signal).alias("signal"), F.lit(destination).alias("destination"),
+                     F.date_format("arrival_ts", "yyyy-MM-dd").alias("day"))
             .agg(F.count(F.lit(1)).alias("messages"), F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).alias("bytes"))
             for signal, (_, _, destinations) in ROUTES.items() for destination in destinations]
     return reduce(DataFrame.union, held)
