@@ -28,7 +28,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the lines that occur earlier, exactly or but for one word."""
+    """Every document without the lines that occur earlier, exactly or but for a fifth of the words at most."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return lines.remove_repeated_lines(docs)
 
