@@ -26,6 +26,25 @@ def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, length: int) -> np.n
     return np.argsort(-(vectors @ pivots.T), axis=1, kind="stable")[:, :length]
 
 
+def spread_pivots(sample: np.ndarray, number: int, nearest: float = 0.95) -> np.ndarray:
+    """The first ``number`` unit vectors of ``sample`` whose cosine to those already taken is below ``nearest``.
+
+    So a large group of near vectors gets one pivot or a few, not its share of
+    the rows. If too few are apart, the first of the others fill up the rest.
+    """
+    _, firsts = np.unique(sample, axis=0, return_index=True)
+    units = sample[np.sort(firsts)]
+    units = units / np.sqrt((units * units).sum(1))[:, None]
+    taken: list[int] = []
+    closest = np.full(len(units), -1.0)
+    for at in range(len(units)):
+        if len(taken) < number and closest[at] < nearest:
+            taken.append(at)
+            closest = np.maximum(closest, units @ units[at])
+    others = np.setdiff1d(np.arange(len(units)), taken)
+    return units[np.concatenate([taken, others]).astype(np.int64)[:number]]
+
+
 def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray,
                  pivots: np.ndarray, length: int, candidates: int, k: int) -> pd.DataFrame:
     """The best ``k`` vectors of one block for each query, other than the query itself."""
@@ -72,8 +91,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, pivots: int = 25
     another than the most common length, or hold a null or non-finite component
     take no part. Rows repeated under one ID count once (the smallest vector).
 
-    ``pivots`` vectors are sampled; every vector is indexed by its ``length``
-    nearest. ``candidates`` is how many vectors of each block of 8,192 are
+    ``pivots`` vectors that are apart from each other are sampled; every vector
+    is indexed by its ``length`` nearest. ``candidates`` is how many vectors of each block of 8,192 are
     compared exactly.
     """
     usable = (F.col("embedding").isNotNull() & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -86,10 +105,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, pivots: int = 25
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     same = F.size("embedding") == sizes["n"]
     asked = stored(clean(queries).where(same), "query-vectors")
-    sample = np.array([r[0] for r in index.where(same).orderBy(F.xxhash64("vec_id")).limit(4 * pivots).select("embedding").collect()])
-    _, firsts = np.unique(sample, axis=0, return_index=True)
-    chosen = sample[np.sort(firsts)[:pivots]]
-    chosen = chosen / np.sqrt((chosen * chosen).sum(1))[:, None]
+    sample = np.array([r[0] for r in index.where(same).orderBy(F.xxhash64("vec_id")).limit(16 * pivots).select("embedding").collect()])
+    chosen = spread_pivots(sample, pivots)
     depth = min(length, len(chosen))
     blocks, parts = sizes["count"] // BLOCK_VECTORS + 1, asked.count() // BLOCK_QUERIES + 1
 
