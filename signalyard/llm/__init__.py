@@ -14,4 +14,7 @@ them to a folder of tables (``documents``, ``labels``, ``benchmark``,
 * ``toxicity`` - toxic passages and document scores.
 * ``quality`` - quality classifier with host and section evidence.
 * ``secrets`` - credentials in text, found through a trigram index.
+* ``licenses`` - license notices, found by diagonal voting.
+* ``importance`` - documents drawn by their likeness to a target collection.
+* ``whitening`` - vectors on their principal components, scaled to variance one.
 """

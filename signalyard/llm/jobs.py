@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.llm import (
-    blend, compression, fingerprints, languages, leaks, lines, quality, secrets, toxicity, vectors)
+    blend, compression, fingerprints, importance, languages, leaks, licenses, lines, quality, secrets, toxicity, vectors, whitening)
 from signalyard.llm.shared import fold, labelled_sample
 
 # Labelled documents a classifier learns from, at most.
@@ -94,3 +94,42 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *[count(k) for k in kinds],
                         F.sha2(secrets.spans_text(base), 256).alias("base_sha256"),
                         secrets.spans_text(F.col("secrets")).alias("spans"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices of every document: places of the phrases that name a license, and all labels."""
+    found = licenses.find_licenses(_table(spark, folder, "documents"))
+    phrases = F.filter("licenses", lambda x: x["notice"].isin(*licenses.PHRASES))
+    starts = F.transform(phrases, lambda x: x["start"])
+    labels = lambda places: F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda x: x["label"]))), ",")
+    return found.select("doc_id", "n_words", F.size(phrases).cast("long").alias("n_base"),
+                        F.array_min(starts).cast("long").alias("first_word"), F.array_max(starts).cast("long").alias("last_word"),
+                        labels(phrases).alias("base_labels"), labels(F.col("licenses")).alias("labels"),
+                        F.coalesce(F.array_max(F.transform("licenses", lambda x: x["similarity"])), F.lit(0.0)).alias("score"))
+
+
+def target_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, those most like the benchmark texts; the rest has no rank."""
+    return importance.draw_like(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector on its eight leading principal components, scaled to variance one, one row per component.
+
+    Entries are first brought to whole steps of 1/1024, which makes all sums exact.
+    """
+    steps = F.transform(F.col("embedding").cast("array<double>"), lambda c: F.floor(c * 1024) + 100_000)
+    vectors = _table(spark, folder, "embeddings").where(whitening.usable("embedding")).select("vec_id", steps.alias("embedding"))
+    model = whitening.fit_whitening(vectors)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    whitened = whitening.whiten(vectors, model)
+    error = whitening.identity_error(whitened, model)
+    # Null where the sum is beyond a long.
+    from_sum = lambda x, total: F.try_subtract(F.try_multiply(F.lit(model.count), x), total)
+    squares = F.transform(F.zip_with("embedding", F.lit([int(s) for s in model.sums]), from_sum), lambda d: F.try_multiply(d, d))
+    deviation = F.aggregate(squares, F.lit(0).cast("long"), F.try_add)
+    explained = F.lit([float(v / model.total_variance) for v in model.variances])
+    return (whitened.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"), "deviation", "whitened",
+                    F.get(explained, F.col("place")).alias("explained"), F.lit(error).alias("identity_error")))

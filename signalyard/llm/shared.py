@@ -27,6 +27,12 @@ def fold(doc_id: Column | str, folds: int) -> Column:
     return F.coalesce(F.crc32(column.cast("string").cast("binary")) % folds, F.lit(0)).cast("int")
 
 
+def word_letters(words: Column) -> Column:
+    """A string with one character per word, out of a million, so that its edits are those of the words."""
+    letter = lambda w: F.lpad(F.hex(F.pmod(F.xxhash64(w), F.lit(0x100000)) + 0x10000), 8, "0")
+    return F.decode(F.unhex(F.array_join(F.transform(words, letter), "")), "UTF-32")
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_labels: int) -> DataFrame:
     """Documents with a 0/1 ``label``, at most ``max_labels`` of them.
 
