@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from signalyard.functions.json import is_object_sql, variant_kind_sql, whole_json_sql
-from signalyard.operators.logs import error_alerts
+from signalyard.functions.severity import ERROR_SEVERITY
+from signalyard.operators.logs import classify_messages, error_alerts, log_records
 from signalyard.sources.tables import MESSAGE_KEY
 
 PIPELINE = "flink-alert-forwarder"  # value of the pipeline label on pushed alerts
@@ -122,3 +123,19 @@ def alerts_vs_logs(alerts: DataFrame, messages: DataFrame, window_s: int = 60) -
               .otherwise(F.lit("count_mismatch")))
     return j.select("window_end", F.col("alerted").cast("bigint"), F.col("logged").cast("bigint"),
                     status.alias("status"))
+
+
+def alert_blind_spots(log_batches: DataFrame, window_s: int = 60) -> DataFrame:
+    """Windows in which error records raised no alert, or messages could not be classified.
+
+    ``hidden`` errors share a message with a malformed record, or their own
+    severity number is no number.
+    """
+    end = lambda ts: ((F.floor(F.unix_seconds(ts) / window_s) + 1) * window_s).alias("ts")
+    classified = classify_messages(log_batches).select(*MESSAGE_KEY, "arrival_ts", "classifiable", "errors").dropDuplicates(MESSAGE_KEY)
+    seen = classified.groupBy(end("arrival_ts")).agg(F.count(F.when(~F.col("classifiable"), 1)).alias("unclassified"), F.sum("errors").alias("alerted"))
+    error = (F.col("severity_number") >= ERROR_SEVERITY) | F.col("severity_text").isin("ERROR", "FATAL")
+    errors = log_records(log_batches, error).groupBy(end("arrival_ts")).agg(F.count(F.lit(1)).alias("errors"))
+    count = lambda name: F.coalesce(name, F.lit(0)).alias(name)
+    return (seen.join(errors, "ts", "left").select("ts", "unclassified", count("errors"), "alerted")
+            .withColumn("hidden", F.col("errors") - F.col("alerted")).where("unclassified > 0 or hidden > 0"))

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.functions.series import is_5xx
-from signalyard.operators.logs import RECORD_KEY
+from signalyard.operators.logs import RECORD_KEY, log_records
 from signalyard.operators.series import US, _ts_us
 from signalyard.operators.traces import trace_info
+from signalyard.sources.tables import MESSAGE_KEY
 
 
 def logs_to_traces(records: DataFrame, spans_df: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ def log_trace_coverage(records: DataFrame, spans_df: DataFrame) -> DataFrame:
                  F.count(F.when(F.col("_stored"), 1)).alias("linked")))
 
 
-def spike_drilldown(rates: DataFrame, spans_df: DataFrame, records: DataFrame,
+def spike_drilldown(rates: DataFrame, spans_df: DataFrame, messages: DataFrame,
                     start: str, step_s: int = 60, range_s: int = 60,
                     threshold: float = 0.01) -> DataFrame:
     """From (service, step) 5xx-rate spikes to the service's failed server
@@ -70,7 +71,10 @@ def spike_drilldown(rates: DataFrame, spans_df: DataFrame, records: DataFrame,
               .withColumn("eval_ts", F.timestamp_micros(start_us + F.col("_k") * F.lit(step)))
               .select("exported_job", "eval_ts", "trace_id").distinct())
     traces = spikes.join(failed, ["exported_job", "eval_ts"])
-    logs = records.filter(F.col("trace_id").isNotNull()).select(
-        F.lower("trace_id").alias("trace_id"), *RECORD_KEY, "body")
-    return traces.join(logs, "trace_id", "left").select(
+    # Trace IDs find the records; bodies are read only from the messages that hold these.
+    named = log_records(messages, F.col("trace_id").isNotNull()).select(F.lower("trace_id").alias("trace_id"), *RECORD_KEY)
+    linked = traces.join(named, "trace_id", "left")
+    holding = messages.join(linked.select(*MESSAGE_KEY).distinct(), MESSAGE_KEY, "left_semi")
+    bodies = log_records(holding, F.col("trace_id").isNotNull()).select(*RECORD_KEY, "body")
+    return linked.join(bodies, RECORD_KEY, "left").select(
         "exported_job", "eval_ts", "trace_id", *RECORD_KEY, "body")

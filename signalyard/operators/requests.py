@@ -23,7 +23,7 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["request_id"])
 
 
-def _is_error(status: F.Column) -> F.Column:
+def is_error(status: F.Column) -> F.Column:
     return (status >= 500) & (status <= 599)
 
 
@@ -38,7 +38,7 @@ def service_health_summary(requests: DataFrame) -> DataFrame:
     hour = F.date_trunc("hour", "ts").alias("hour")
     return (reqs.groupBy("service_name", hour)
             .agg(F.count(F.lit(1)).alias("requests"),
-                 F.count(F.when(_is_error(F.col("status_code")), 1)).alias("errors"),
+                 F.count(F.when(is_error(F.col("status_code")), 1)).alias("errors"),
                  *[_nearest_rank(q).alias(f"p{int(q * 100)}_ms") for q in QUANTILES])
             .withColumn("error_pct", F.lit(100.0) * F.col("errors") / F.col("requests"))
             .select("service_name", "hour", "requests", "errors", "error_pct",
@@ -93,7 +93,7 @@ def top_error_routes(requests: DataFrame, k: int = 5) -> DataFrame:
     reqs = distinct_requests(requests)
     per_route = (reqs.groupBy(F.date_format("ts", "yyyy-MM-dd").alias("day"),
                               "service_name", "http_route")
-                 .agg(F.count(F.when(_is_error(F.col("status_code")), 1)).alias("errors"),
+                 .agg(F.count(F.when(is_error(F.col("status_code")), 1)).alias("errors"),
                       F.count(F.lit(1)).alias("requests"))
                  .filter(F.col("errors") > 0))
     w = Window.partitionBy("day").orderBy(F.col("errors").desc(), F.col("service_name").asc(),
@@ -114,7 +114,7 @@ def error_spike_detection(requests: DataFrame, min_errors: int = 5, sigmas: floa
     reqs = distinct_requests(requests)
     minute_us = F.floor(F.unix_micros("ts") / F.lit(60_000_000)).cast("bigint")
     per_minute = (reqs.groupBy("service_name", minute_us.alias("m"))
-                  .agg(F.count(F.when(_is_error(F.col("status_code")), 1)).alias("errors")))
+                  .agg(F.count(F.when(is_error(F.col("status_code")), 1)).alias("errors")))
     span = per_minute.groupBy("service_name").agg(F.min("m").alias("lo"), F.max("m").alias("hi"))
     grid = span.select("service_name", F.explode(F.sequence("lo", "hi")).alias("m"))
     dense = grid.join(per_minute, ["service_name", "m"], "left").withColumn(
@@ -184,7 +184,7 @@ def request_minute_stats(requests: DataFrame) -> DataFrame:
     reqs = distinct_requests(requests)
     return (reqs.groupBy("service_name", F.window("ts", "1 minute").start.alias("window_start"))
             .agg(F.count(F.lit(1)).alias("requests"),
-                 F.count(F.when(_is_error(F.col("status_code")), 1)).alias("errors"),
+                 F.count(F.when(is_error(F.col("status_code")), 1)).alias("errors"),
                  F.avg("duration_ms").alias("avg_ms")))
 
 
@@ -193,15 +193,16 @@ def merge_requests(batch: DataFrame, table_path: str) -> int:
 
     A request already stored is skipped, so reloading or re-exporting rows
     never duplicates a request and merging the same rows again changes
-    nothing. The anti-join is on (day, request_id); the day predicate lets
-    Spark prune the stored table to the days present in the batch. Returns the
+    nothing. The anti-join is on (day, request_id); only the days present in the
+    batch are read from the stored table. Returns the
     number of requests added.
     """
     from signalyard.sources.store import read_stored, table_exists
     spark = batch.sparkSession
     fresh = distinct_requests(batch).withColumn("day", F.date_format("ts", "yyyy-MM-dd"))
     if table_exists(spark, table_path):
-        stored = read_stored(spark, table_path).select("day", "request_id")
+        days = [r.day for r in fresh.select("day").distinct().collect()]
+        stored = read_stored(spark, table_path).where(F.col("day").cast("string").isin(days)).select("day", "request_id")
         fresh = fresh.join(stored, ["day", "request_id"], "left_anti")
     fresh = fresh.persist()
     added = fresh.count()

@@ -81,16 +81,16 @@ def spans(batches: DataFrame) -> DataFrame:
     return first_copies(span_arrivals(batches))
 
 
-def first_copies(arrivals: DataFrame) -> DataFrame:
-    """The earliest copy of every identified span among ``span_arrivals``."""
+def first_copies(arrivals: DataFrame, *keep: str) -> DataFrame:
+    """The earliest copy of every identified span among ``span_arrivals``, with columns named in ``keep``."""
     arrivals = arrivals.filter(F.col("trace_id").isNotNull() & F.col("span_id").isNotNull())
-    payload = [c for c in SPAN_COLUMNS if c not in ("trace_id", "span_id")]
+    payload = [c for c in [*SPAN_COLUMNS, *keep] if c not in ("trace_id", "span_id")]
     first = F.struct("arrival_ts", "batch_id")
     # One min_by per column, so Catalyst drops the columns a caller never
     # reads (down to the JSON extraction) instead of building whole rows.
     kept = (arrivals.groupBy("trace_id", "span_id")
             .agg(*[F.min_by(c, first).alias(c) for c in payload]))
-    return kept.select(*SPAN_COLUMNS)
+    return kept.select(*SPAN_COLUMNS, *keep)
 
 
 def with_parent_flag(spans_df: DataFrame) -> DataFrame:

@@ -30,3 +30,8 @@ def push_payloads(spark: SparkSession, folder: str, env: str = "local",
     """The push body each alert would be sent with (no sending)."""
     return alerts.push_payload(_alerts(spark, folder), env, now_ns).select(
         "kafka_partition", "kafka_offset", "payload")
+
+
+def alert_blind_spots(spark: SparkSession, folder: str) -> DataFrame:
+    """Minutes in which errors raised no alert."""
+    return alerts.alert_blind_spots(read_table(spark, folder, "log_batches"))

@@ -96,3 +96,13 @@ SELECT DISTINCT metric || labels AS series, ts, value FROM scraped_samples
 WHERE ts >= TIMESTAMPTZ '2026-02-22 00:00:00+00' - INTERVAL 15 DAY
   AND ts <= TIMESTAMPTZ '2026-02-22 00:00:00+00'
 """
+
+
+def heap_leak_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Heap growth of every process while it runs, and the time left until its limit."""
+    return sh.heap_leak_report(_scraped(spark, folder))
+
+
+def service_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Green, yellow and red stretches of every service's error rate and p95 latency."""
+    return sh.service_status_history(_scraped(spark, folder))

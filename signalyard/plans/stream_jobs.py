@@ -7,28 +7,51 @@ root, and returns the table the job wrote.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalyard.operators import logs, traces
+from signalyard.operators import logs
 from signalyard.operators import metric_messages as mm
 from signalyard.operators import requests as req
 from signalyard.session import run_folder
 from signalyard.sources.store import read_stored
 from signalyard.sources.tables import HTTP_REQUESTS_SCHEMA, read_table
+from signalyard.sources.trace_store import find_traces, stored_spans
 from signalyard.streaming import jobs
+from signalyard.streaming.deliveries import delivered_ranges
 
 
 def error_alerting_stream(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "error_alerting")
-    jobs.run_error_alerting(spark, folder, f"{run}/errors", f"{run}/checkpoint")
-    return jobs.alert_table(spark, f"{run}/errors")
+    jobs.run_error_alerting(spark, folder, f"{run}/topics", f"{run}/checkpoint")
+    return jobs.alert_table(spark, f"{run}/topics")
+
+
+def alert_loop_stream(spark: SparkSession, folder: str, env: str = "local") -> DataFrame:
+    """Publish the alerts to a topic, read them back and store them as log lines."""
+    run = run_folder(spark, "alert_loop")
+    jobs.run_error_alerting(spark, folder, f"{run}/topics", f"{run}/alerting")
+    jobs.run_alert_storing(spark, f"{run}/topics", f"{run}/store", f"{run}/storing", env)
+    return jobs.stored_alerts(spark, f"{run}/store")
+
+
+def topic_delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Gapless offset ranges of every topic, with missing and repeated messages."""
+    run = run_folder(spark, "delivery_audit")
+    for topic in jobs.TOPICS:
+        jobs.run_delivery_audit(spark, folder, topic, f"{run}/{topic}", f"{run}/checkpoints/{topic}")
+    ranges = [delivered_ranges(spark, f"{run}/{topic}").withColumn("topic", F.lit(topic)) for topic in jobs.TOPICS]
+    return reduce(DataFrame.unionByName, ranges).select(
+        "topic", "kafka_partition", "first_offset", "last_offset", "messages", "repeats", "missing_before", "first_arrival", "last_arrival")
 
 
 def metric_batch_counting_stream(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "metric_counting")
-    jobs.run_metric_counting(spark, folder, f"{run}/labels", f"{run}/checkpoint")
-    return jobs.metric_count_table(spark, f"{run}/labels")
+    jobs.run_metric_counting(spark, folder, f"{run}/counts", f"{run}/checkpoint")
+    return jobs.metric_count_table(spark, f"{run}/counts")
 
 
 def alert_forwarding_stream(spark: SparkSession, folder: str, url: str | None = None,
@@ -65,8 +88,18 @@ def metric_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def trace_ingest(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "trace_ingest")
     jobs.run_trace_ingest(spark, folder, f"{run}/store", f"{run}/checkpoint")
-    schema = traces.span_arrivals(read_table(spark, folder, "trace_batches")).schema
-    return traces.first_copies(read_stored(spark, f"{run}/store/spans", schema))
+    return stored_spans(spark, f"{run}/store/spans")
+
+
+def trace_lookup(spark: SparkSession, folder: str, trace_ids: Sequence[str] | None = None) -> DataFrame:
+    """Whole traces from the trace store, by default those that FATAL log lines name."""
+    run = run_folder(spark, "trace_lookup")
+    jobs.run_trace_ingest(spark, folder, f"{run}/store", f"{run}/checkpoint")
+    if trace_ids is None:
+        fatal = logs.log_records(read_table(spark, folder, "log_batches"), F.col("severity_number") >= 21)
+        trace_ids = fatal.select(F.col("body_trace_id").alias("trace_id"))
+    return find_traces(spark, f"{run}/store/spans", trace_ids).select(
+        "trace_id", "found", "span_id", "parent_span_id", "service_name", "name", "kind", "start_ns", "end_ns", "status_code", "status_message")
 
 
 def trace_sessions_stream(spark: SparkSession, folder: str) -> DataFrame:

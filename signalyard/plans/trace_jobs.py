@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from signalyard.operators import dashboard, links, logs, traces
+from signalyard.operators import dashboard, incidents, links, logs, traces
 from signalyard.operators.series import DEFAULT_END, DEFAULT_START
 from signalyard.sources.tables import read_table
 
+ISO = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 
 def _spans(spark: SparkSession, folder: str) -> DataFrame:
     return traces.spans(read_table(spark, folder, "trace_batches"))
@@ -71,7 +74,20 @@ def log_trace_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def spike_drilldown(spark: SparkSession, folder: str, threshold: float = 0.01) -> DataFrame:
-    rates = dashboard.request_rates(read_table(spark, folder, "scraped_samples"), None,
-                                    DEFAULT_START, DEFAULT_END, 60)
-    return links.spike_drilldown(rates, _spans(spark, folder), _records(spark, folder),
-                                 DEFAULT_START, 60, 60, threshold)
+    """5xx spikes at every whole minute that the samples reach, with failed traces and their log lines."""
+    scraped = read_table(spark, folder, "scraped_samples")
+    first, last = scraped.where(F.col("metric") == dashboard.REQUEST_COUNT).agg(
+        F.date_format(F.date_trunc("minute", F.min("ts")), ISO), F.date_format(F.max("ts") + F.expr("interval 1 minute"), ISO)).first()
+    start, end = first or DEFAULT_START, last or DEFAULT_END
+    rates = dashboard.request_rates(scraped, None, start, end, 60)
+    return links.spike_drilldown(rates, _spans(spark, folder), read_table(spark, folder, "log_batches"), start, 60, 60, threshold)
+
+
+def incident_report(spark: SparkSession, folder: str, gap_minutes: int = 10) -> DataFrame:
+    """Incidents of every service and what lies behind them."""
+    return incidents.incident_report(read_table(spark, folder, "http_requests"), _spans(spark, folder), _records(spark, folder), gap_minutes)
+
+
+def failed_request_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every failed request began to fail."""
+    return incidents.failed_request_causes(read_table(spark, folder, "http_requests"), _spans(spark, folder), _records(spark, folder))

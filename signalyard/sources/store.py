@@ -21,6 +21,12 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = "date",
     writer.parquet(path)
 
 
+def write_batch(df: DataFrame, path: str, batch_id: int, *partitions: str, **options: str) -> None:
+    """Write one micro-batch's rows, replacing what an earlier try of it left."""
+    (df.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**options)
+     .partitionBy("batch", *partitions).parquet(path))
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

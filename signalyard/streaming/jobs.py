@@ -24,10 +24,12 @@ from signalyard.operators import alerts as alert_ops
 from signalyard.operators import logs
 from signalyard.operators import metric_messages as mm
 from signalyard.operators import traces
-from signalyard.sources.store import read_stored, table_exists
-from signalyard.sources.tables import MESSAGE_KEY, read_stream
-
-US = 1_000_000
+from signalyard.sources.store import read_stored, table_exists, write_batch
+from signalyard.sources.tables import MESSAGE_KEY, read_stream, table_path
+from signalyard.sources.trace_store import store_spans
+from signalyard.streaming.deliveries import new_messages, record_deliveries
+from signalyard.streaming.sessions import stored_sessions, update_sessions
+from signalyard.streaming.window_counts import newest_versions, start_with_timers, window_counts
 
 
 def _start(writer, available_now: bool):
@@ -36,77 +38,119 @@ def _start(writer, available_now: bool):
     return writer.start()
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int, *partitions: str) -> None:
-    """Write one micro-batch's rows, replacing what an earlier try of it left."""
-    (df.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch", *partitions).parquet(path))
-
-
 # ----------------------------------------------------------------------------
 # Error alerting: log topic -> 60 s windows -> alert topic
 # ----------------------------------------------------------------------------
 
-def run_error_alerting(spark: SparkSession, source_folder: str, errors_path: str,
-                       checkpoint: str, threshold: int = 17, available_now: bool = True):
-    """Keep the error count of every message with errors; ``alert_table`` sums
-    them into windows.
+ALERT_TOPIC_SCHEMA = "kafka_partition int, kafka_offset bigint, arrival_ts timestamp, value string, window_start bigint, label string, n bigint, version int"
+# Offsets that the alert topic keeps for the versions of one alert.
+VERSIONS = 1_000_000
 
-    A message counts however late it is read, for example from a partition
-    that lags after a restart, and a window is complete as soon as its
-    messages are stored.
+
+def run_error_alerting(spark: SparkSession, source_folder: str, topic_folder: str, checkpoint: str, window_s: int = 60,
+                       threshold: int = 17, available_now: bool = True):
+    """Publish one alert per window with errors to the alert topic in ``topic_folder``.
+
+    An alert comes out when its window is over. Messages read later, for
+    example from a partition that lags after a restart, bring a corrected
+    alert under the next offset. The topic is an ``alert_messages`` landing:
+    ``run_alert_forwarding`` and ``run_alert_storing`` read it back as a stream.
+    With ``available_now=False`` the running query is returned.
     """
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        counted = logs.classify_messages(batch, threshold).select(*MESSAGE_KEY, "arrival_ts", "errors")
-        _write_batch(counted.filter(F.col("errors") > 0), errors_path, batch_id)
+    counted = (logs.classify_messages(read_stream(spark, source_folder, "log_batches"), threshold)
+               .select(*MESSAGE_KEY, "arrival_ts", F.lit("ERROR").alias("label"), F.col("errors").alias("n")))
+    ts = F.col("window_start") + window_s
+    alerts = window_counts(counted, window_s).select(
+        F.lit(0).alias("kafka_partition"), (ts * VERSIONS + F.col("version")).alias("kafka_offset"),
+        F.timestamp_millis("published_ms").alias("arrival_ts"), logs.alert_json(F.col("n"), F.lit(window_s), ts).alias("value"),
+        "window_start", "label", "n", "version")
+    # The file sink's log makes every alert appear once, also when a micro-batch is replayed.
+    writer = (alerts.writeStream.format("parquet").option("path", table_path(topic_folder, "alert_messages"))
+              .option("checkpointLocation", checkpoint))
+    q = start_with_timers(spark, writer, available_now)
+    if available_now:
+        q.awaitTermination()
+    return q
 
-    stream = read_stream(spark, source_folder, "log_batches")
+
+def alert_table(spark: SparkSession, topic_folder: str, window_s: int = 60) -> DataFrame:
+    """The newest version of every published alert."""
+    topic = read_stored(spark, table_path(topic_folder, "alert_messages"), ALERT_TOPIC_SCHEMA)
+    newest = topic.groupBy("window_start").agg(F.max_by(F.struct("label", "n", "value"), "version").alias("alert"))
+    return newest.select((F.col("window_start") + window_s).alias("ts"), F.col("alert.label").alias("level"), F.col("alert.n").alias("count"),
+                         F.lit(window_s).cast("int").alias("window_seconds"), "alert.value")
+
+
+def run_alert_storing(spark: SparkSession, topic_folder: str, store_path: str, checkpoint: str, env: str = "local",
+                      available_now: bool = True):
+    """Read the alert topic back and keep its alerts where logs are searched, one per window.
+
+    The store is written by day. A day that gets alerts is written anew under
+    the micro-batch's number, with corrected alerts in place of earlier ones.
+    """
+    schema = "ts_ns bigint, pipeline string, env string, level string, line string, version int, day string, batch bigint"
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        ts = F.expr(f"kafka_offset div {VERSIONS}")
+        fresh = batch.select((ts * 1_000_000_000).alias("ts_ns"), F.lit(alert_ops.PIPELINE).alias("pipeline"), F.lit(env).alias("env"),
+                             F.lit("ERROR").alias("level"), F.col("value").alias("line"), (F.col("kafka_offset") % VERSIONS).cast("int").alias("version"),
+                             F.date_format(F.timestamp_seconds(ts), "yyyy-MM-dd").alias("day"))
+        days = [r.day for r in fresh.select("day").distinct().collect()]
+        if table_exists(spark, store_path):
+            kept = newest_days(read_stored(spark, store_path, schema).where(F.col("day").isin(days) & (F.col("batch") < batch_id)))
+            fresh = fresh.unionByName(kept)
+        merged = fresh.groupBy("day", "ts_ns").agg(F.max_by(F.struct("pipeline", "env", "level", "line", "version"), "version").alias("a"))
+        write_batch(merged.select("ts_ns", "a.*", "day").repartition("day"), store_path, batch_id, "day")
+
+    stream = read_stream(spark, topic_folder, "alert_messages")
     q = _start(stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint), available_now)
-    q.awaitTermination()
+    if available_now:
+        q.awaitTermination()
     return q
 
 
-def alert_table(spark: SparkSession, errors_path: str, window_s: int = 60) -> DataFrame:
-    """One alert per window with errors, from the stored counts. A message
-    delivered more than once counts once."""
-    schema = "kafka_partition int, kafka_offset bigint, arrival_ts timestamp, errors bigint, batch bigint"
-    counts = read_stored(spark, errors_path, schema).dropDuplicates(MESSAGE_KEY)
-    windows = counts.groupBy(F.window("arrival_ts", f"{window_s} seconds")).agg(F.sum("errors").alias("count"))
-    ts = F.unix_seconds(F.col("window.end"))
-    return windows.select(ts.alias("ts"), F.lit("ERROR").alias("level"), F.col("count").cast("bigint").alias("count"),
-                          F.lit(window_s).cast("int").alias("window_seconds"),
-                          logs.alert_json(F.col("count"), F.lit(window_s), ts).alias("value"))
+def newest_days(stored: DataFrame) -> DataFrame:
+    """Rows of the last micro-batch that wrote each day."""
+    last = stored.groupBy("day").agg(F.max("batch").alias("batch"))
+    return stored.join(F.broadcast(last), ["day", "batch"]).drop("batch")
+
+
+def stored_alerts(spark: SparkSession, store_path: str) -> DataFrame:
+    """The alerts that the log store holds."""
+    schema = "ts_ns bigint, pipeline string, env string, level string, line string, day string, batch bigint"
+    return newest_days(read_stored(spark, store_path, schema)).drop("day")
 
 
 # ----------------------------------------------------------------------------
 # Metric batch counting: metric topic -> 10 s windows -> console lines
 # ----------------------------------------------------------------------------
 
-def run_metric_counting(spark: SparkSession, source_folder: str, labels_path: str,
+def run_metric_counting(spark: SparkSession, source_folder: str, counts_path: str,
                         checkpoint: str, window_s: int = 10, available_now: bool = True, echo: bool = True):
-    """Keep the label of every metric message; ``metric_count_table`` counts
-    them per window. With ``echo`` each micro-batch prints a line for every
-    window it touched."""
+    """Count the labels of metric messages per window; with ``echo`` print a
+    line for each when its window is over, and again only if a message read
+    later changes it."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(mm.label_metric_batches(batch), labels_path, batch_id)
+        lines = batch.withColumn("line", mm.metric_line(F.col("label"), F.col("n"), window_s)).persist()
+        write_batch(lines, counts_path, batch_id)
         if echo:
-            touched = (read_stored(spark, labels_path, LABEL_SCHEMA).filter(F.col("batch") == batch_id)
-                       .select(F.window("arrival_ts", f"{window_s} seconds").start.alias("window_start")).distinct())
-            lines = metric_count_table(spark, labels_path, window_s).join(touched, "window_start", "left_semi")
             for row in lines.orderBy("window_start", "label").select("line").toLocalIterator():
                 print(row.line)
+        lines.unpersist()
 
-    stream = read_stream(spark, source_folder, "metric_batches")
-    q = _start(stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint), available_now)
-    q.awaitTermination()
+    labelled = mm.label_metric_batches(read_stream(spark, source_folder, "metric_batches")).withColumn("n", F.lit(1))
+    writer = window_counts(labelled, window_s).writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    q = start_with_timers(spark, writer, available_now)
+    if available_now:
+        q.awaitTermination()
     return q
 
 
-LABEL_SCHEMA = "kafka_partition int, kafka_offset bigint, arrival_ts timestamp, label string, batch bigint"
-
-
-def metric_count_table(spark: SparkSession, labels_path: str, window_s: int = 10) -> DataFrame:
-    """Messages per label and window, from the stored labels."""
-    return mm.count_labels(read_stored(spark, labels_path, LABEL_SCHEMA), window_s)
+def metric_count_table(spark: SparkSession, counts_path: str, window_s: int = 10) -> DataFrame:
+    """The newest count of every window and label."""
+    counts = newest_versions(read_stored(spark, counts_path, "window_start bigint, label string, n bigint, version int"))
+    return counts.select(F.timestamp_seconds("window_start").alias("window_start"), "label", "n",
+                         mm.metric_line(F.col("label"), F.col("n"), window_s).alias("line"))
 
 
 # ----------------------------------------------------------------------------
@@ -201,19 +245,16 @@ def run_request_minute_stats(spark: SparkSession, source_folder: str, table_path
         fresh = (batch.dropDuplicates(["request_id"])
                  .withColumn("day", F.date_format("ts", "yyyy-MM-dd")))
         if table_exists(spark, seen_path):
-            seen = read_stored(spark, seen_path).filter(F.col("batch") < batch_id)
+            days = [r.day for r in fresh.select("day").distinct().collect()]
+            seen = (read_stored(spark, seen_path, "request_id bigint, batch int, day string")
+                    .filter(F.col("day").isin(days) & (F.col("batch") < batch_id)))
             fresh = fresh.join(seen.select("day", "request_id"), ["day", "request_id"], "left_anti")
         fresh = fresh.persist()
-        (fresh.select("day", "request_id").withColumn("batch", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(seen_path))
+        write_batch(fresh.select("day", "request_id"), seen_path, batch_id, "day")
         errors = (F.col("status_code") >= 500) & (F.col("status_code") <= 599)
-        (fresh.groupBy("service_name", F.window("ts", "1 minute").start.alias("window_start"))
-         .agg(F.count(F.lit(1)).alias("requests"), F.count(F.when(errors, 1)).alias("errors"),
-              F.sum("duration_ms").alias("dur_sum"), F.count("duration_ms").alias("dur_n"))
-         .withColumn("batch", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(delta_path))
+        write_batch(fresh.groupBy("service_name", F.window("ts", "1 minute").start.alias("window_start"))
+                    .agg(F.count(F.lit(1)).alias("requests"), F.count(F.when(errors, 1)).alias("errors"),
+                         F.sum("duration_ms").alias("dur_sum"), F.count("duration_ms").alias("dur_n")), delta_path, batch_id)
         fresh.unpersist()
 
     stream = read_stream(spark, source_folder, "http_requests", max_files_per_trigger=1)
@@ -237,18 +278,13 @@ def request_minute_table(spark: SparkSession, table_path: str) -> DataFrame:
 # Ingest jobs
 # ----------------------------------------------------------------------------
 
-def _new_messages(spark: SparkSession, batch: DataFrame, batch_id: int, table_path: str,
-                  key: list[str] = MESSAGE_KEY) -> DataFrame:
-    """Messages of the batch that no earlier batch has stored; their keys are
-    recorded with the batch."""
-    offsets = f"{table_path}/_offsets"
-    messages = batch.dropDuplicates(key)
-    if table_exists(spark, offsets):
-        known = read_stored(spark, offsets, batch.select(*key, F.lit(0).cast("bigint").alias("batch")).schema)
-        messages = messages.join(known.filter(F.col("batch") < batch_id).select(*key), key, "left_anti")
-    messages = messages.persist()
-    _write_batch(messages.select(*key), offsets, batch_id)
-    return messages
+# Tasks that write one day of a micro-batch.
+DAY_FILES = 8
+
+
+def _few_files(rows: DataFrame) -> DataFrame:
+    """Rows dealt so that each day gets a bounded number of files, however many tasks made them."""
+    return rows.repartition(F.col("date"), F.col("kafka_offset") % DAY_FILES)
 
 
 def run_log_ingest(spark: SparkSession, source_folder: str, table_path: str, checkpoint: str,
@@ -256,11 +292,11 @@ def run_log_ingest(spark: SparkSession, source_folder: str, table_path: str, che
     """Log topic -> log table by date, rejects table, quarantine of unreadable
     messages. A re-sent offset is written once."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        msgs = _new_messages(spark, batch, batch_id, table_path)
+        msgs = new_messages(batch, batch_id, table_path)
         records = logs.log_records(msgs).select(*logs.LOG_TABLE_COLUMNS).persist()
-        _write_batch(records.filter(~F.col("rejected")), f"{table_path}/logs", batch_id, "date")
-        _write_batch(records.filter(F.col("rejected")), f"{table_path}/rejects", batch_id, "date")
-        _write_batch(logs.unreadable_messages(msgs), f"{table_path}/quarantine", batch_id)
+        write_batch(_few_files(records.filter(~F.col("rejected"))), f"{table_path}/logs", batch_id, "date")
+        write_batch(_few_files(records.filter(F.col("rejected"))), f"{table_path}/rejects", batch_id, "date")
+        write_batch(logs.unreadable_messages(msgs), f"{table_path}/quarantine", batch_id)
         records.unpersist()
         msgs.unpersist()
 
@@ -275,10 +311,10 @@ def run_metric_ingest(spark: SparkSession, source_folder: str, table_path: str,
                       available_now: bool = True):
     """Metric topic -> named samples by date, quarantine of unreadable messages."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        msgs = _new_messages(spark, batch, batch_id, table_path)
+        msgs = new_messages(batch, batch_id, table_path)
         samples = mm.metric_samples(msgs, copies=False).withColumn("date", F.date_format("ts", "yyyy-MM-dd"))
-        _write_batch(samples, f"{table_path}/samples", batch_id, "date")
-        _write_batch(logs.unreadable_messages(msgs), f"{table_path}/quarantine", batch_id)
+        write_batch(_few_files(samples), f"{table_path}/samples", batch_id, "date")
+        write_batch(logs.unreadable_messages(msgs), f"{table_path}/quarantine", batch_id)
         msgs.unpersist()
 
     stream = read_stream(spark, source_folder, "metric_batches")
@@ -290,16 +326,12 @@ def run_metric_ingest(spark: SparkSession, source_folder: str, table_path: str,
 
 def run_trace_ingest(spark: SparkSession, source_folder: str, table_path: str, checkpoint: str,
                      available_now: bool = True):
-    """Trace exports -> arrived spans by start day, quarantine of unreadable
-    batches. ``traces.first_copies`` of the stored spans keeps the earliest
-    copy of each, also when it arrives in a later micro-batch."""
+    """Trace exports -> trace store (see ``sources.trace_store``), quarantine of unreadable batches."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batches = batch.dropDuplicates(["batch_id"]).persist()
-        spans = traces.span_arrivals(batches).withColumn("start_date", F.date_format(
-            F.timestamp_micros(F.expr("start_ns div 1000")), "yyyy-MM-dd"))
-        _write_batch(spans, f"{table_path}/spans", batch_id, "start_date")
+        batches = new_messages(batch, batch_id, table_path, ["batch_id"])
+        store_spans(traces.span_arrivals(batches), f"{table_path}/spans", batch_id)
         readable = F.coalesce(F.expr(is_object_sql(whole_json_sql("value"))), F.lit(False))
-        _write_batch(batches.filter(~readable), f"{table_path}/quarantine", batch_id)
+        write_batch(batches.filter(~readable), f"{table_path}/quarantine", batch_id)
         batches.unpersist()
 
     stream = read_stream(spark, source_folder, "trace_batches")
@@ -314,13 +346,13 @@ def run_trace_ingest(spark: SparkSession, source_folder: str, table_path: str, c
 # ----------------------------------------------------------------------------
 
 def run_trace_sessions(spark: SparkSession, source_folder: str, table_path: str, checkpoint: str,
-                       available_now: bool = True):
-    """Keep how many spans of each trace every export brought, and the newest
-    arrival read; ``session_table`` joins them into sessions, so spans read
-    late still extend, join or add sessions."""
+                       idle_s: int = 10, available_now: bool = True):
+    """Write each trace's sessions to a table as they close. Exports read late
+    extend, join or add sessions there."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(traces.arrival_counts(batch), f"{table_path}/arrivals", batch_id)
-        _write_batch(batch.agg(F.max("arrival_ts").alias("newest")), f"{table_path}/clock", batch_id)
+        exports = new_messages(batch, batch_id, table_path, ["batch_id"])
+        update_sessions(traces.arrival_counts(exports), batch.agg(F.max("arrival_ts")).first()[0], table_path, batch_id, idle_s)
+        exports.unpersist()
 
     stream = read_stream(spark, source_folder, "trace_batches")
     q = _start(stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint), available_now)
@@ -328,13 +360,29 @@ def run_trace_sessions(spark: SparkSession, source_folder: str, table_path: str,
     return q
 
 
-def session_table(spark: SparkSession, table_path: str, idle_s: int = 10) -> DataFrame:
-    """Sessions of every trace; ``closed`` once a row more than ``idle_s``
-    seconds after the session's end has been read."""
-    counts = read_stored(spark, f"{table_path}/arrivals", "batch_id bigint, trace_id string, arrival_ts timestamp, spans bigint")
-    newest = read_stored(spark, f"{table_path}/clock", "newest timestamp").agg(F.unix_micros(F.max("newest"))).first()[0]
-    sessions = traces.trace_sessions(counts.dropDuplicates(["batch_id", "trace_id"]), idle_s)
-    return sessions.withColumn("closed", F.unix_micros("session_end") + idle_s * US < F.lit(newest))
+def session_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """Sessions of every trace; those that can still grow are not ``closed``."""
+    return stored_sessions(spark, table_path)
+
+
+# ----------------------------------------------------------------------------
+# Delivery audit: topics -> gapless offset ranges
+# ----------------------------------------------------------------------------
+
+# Landing table of each topic.
+TOPICS = {"telemetry.logs": "log_batches", "telemetry.metrics": "metric_batches", "telemetry.alerts": "alert_messages"}
+
+
+def run_delivery_audit(spark: SparkSession, source_folder: str, topic: str, ranges_path: str, checkpoint: str,
+                       available_now: bool = True):
+    """Keep which offsets of a topic have arrived, as gapless ranges."""
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        record_deliveries(batch.select(*MESSAGE_KEY, "arrival_ts"), batch_id, ranges_path)
+
+    q = _start(read_stream(spark, source_folder, TOPICS[topic]).writeStream.foreachBatch(sink)
+               .option("checkpointLocation", checkpoint), available_now)
+    q.awaitTermination()
+    return q
 
 
 # ----------------------------------------------------------------------------
@@ -356,9 +404,9 @@ def run_signal_routing(spark: SparkSession, source_folder: str, signal: str, sto
     table, key, destinations = ROUTES[signal]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        messages = _new_messages(spark, batch, batch_id, f"{store_path}/{signal}", key)
+        messages = new_messages(batch, batch_id, f"{store_path}/{signal}", key)
         for destination in destinations:
-            _write_batch(messages, f"{store_path}/{signal}/{destination}", batch_id)
+            write_batch(messages, f"{store_path}/{signal}/{destination}", batch_id)
         messages.unpersist()
 
     q = _start(read_stream(spark, source_folder, table).writeStream.foreachBatch(sink)

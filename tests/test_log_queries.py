@@ -120,14 +120,14 @@ def test_no_body_is_shuffled_that_is_not_returned(records):
         assert copies and not any("first(body#" in part for part in copies)
 
 
-def test_links(spark, records, spans):
+def test_links(spark, messages, records, spans):
     assert plain(links.logs_to_traces(records, spans)) == {
         (0, 0, 0, A, True, 2, "web", "GET /"), (0, 0, 1, None, False, 0, None, None), (0, 1, 0, C, False, 0, None, None)}
     assert plain(links.log_trace_coverage(records, spans)) == {
         ("orders-svc", "2026-02-01", 2, 1, 1), ("pay", "2026-02-01", 1, 1, 0)}
     rates = spark.createDataFrame([("orders-svc", "500", at(60), 0.02), ("orders-svc", "200", at(120), 1.0), ("pay", "500", at(60), 0.001)],
                                   "exported_job string, status string, eval_ts timestamp, rate double")
-    assert plain(links.spike_drilldown(rates, spans, records, START)) == {("orders-svc", 60.0, A, 0, 0, 0, TIMEOUT)}
+    assert plain(links.spike_drilldown(rates, spans, messages, START)) == {("orders-svc", 60.0, A, 0, 0, 0, TIMEOUT)}
 
 
 def test_spans_and_trace_reports(spans):

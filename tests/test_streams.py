@@ -68,19 +68,19 @@ def test_alerts_count_messages_read_late(spark):
 def test_ingest_survives_failure_between_writes(spark, monkeypatch):
     landing, run = tempfile.mkdtemp(prefix="signalyard-landing-"), tempfile.mkdtemp(prefix="signalyard-run-")
     _write_messages(landing, "log_batches", 0, [(0, i, i, ERROR) for i in range(5)])
-    whole, writes = jobs._write_batch, []
+    whole, writes = jobs.write_batch, []
 
-    def failing(df, path, *rest):
+    def failing(df, path, *rest, **options):
         if len(writes) == 2:
             raise RuntimeError("lost between two writes")
         writes.append(path)
-        whole(df, path, *rest)
+        whole(df, path, *rest, **options)
 
     store, progress = os.path.join(run, "store"), os.path.join(run, "progress")
-    monkeypatch.setattr(jobs, "_write_batch", failing)
+    monkeypatch.setattr(jobs, "write_batch", failing)
     with pytest.raises(Exception):
         jobs.run_log_ingest(spark, landing, store, progress)
-    monkeypatch.setattr(jobs, "_write_batch", whole)
+    monkeypatch.setattr(jobs, "write_batch", whole)
     jobs.run_log_ingest(spark, landing, store, progress)
     assert read_stored(spark, os.path.join(store, "logs")).count() == 5
 
