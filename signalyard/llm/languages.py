@@ -8,7 +8,6 @@ likelihood by more than their penalty.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,39 +16,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SLOTS = 1 << 16
-LETTER = re.compile(r"[^\W\d_]")
 # ASCII characters that are no letters count as spaces.
 ASCII = np.array([c if chr(c).isalpha() else 32 for c in range(128)], np.uint32)
 
 
+def has_letter(text: str | None) -> bool:
+    return any(map(str.isalpha, text or ""))
+
+
 def grams(text: str) -> np.ndarray:
     """Hashed three-character sequences of a text."""
     codes = np.frombuffer((" " + text.lower() + " ").encode("utf-32-le", "replace"), np.uint32)
     codes = np.where(codes < 128, ASCII[np.minimum(codes, 127)], codes)
     if len(codes) < 3:
-        return np.zeros(0, np.int64)
+        return np.zeros(0, np.uint16)
     mixed = codes[:-2] * np.uint32(0x9E3779B1) + codes[1:-1] * np.uint32(0x85EBCA77) + codes[2:] * np.uint32(0xC2B2AE3D)
     mixed = (mixed ^ mixed >> np.uint32(15)) * np.uint32(0x2C1B3C6D)
-    return (mixed >> np.uint32(16)).astype(np.int64)
+    return (mixed >> np.uint32(16)).astype(np.uint16)
 
 
-def proportions(likelihood: np.ndarray, rounds: int = 12) -> tuple[np.ndarray, float]:
-    """Mixture proportions for rows of per-language likelihoods, and the log-likelihood."""
-    n, languages = likelihood.shape
+def proportions(likelihood: np.ndarray, times: np.ndarray, rounds: int = 12) -> tuple[np.ndarray, float]:
+    """Mixture proportions for rows of per-language likelihoods that occur ``times``, and the log-likelihood."""
+    languages = likelihood.shape[1]
     share = np.full(languages, 1 / languages)
     for _ in range(rounds if languages > 1 else 0):
-        share = share * ((1 / (likelihood @ share)) @ likelihood) / n
-    return share, float(np.log(likelihood @ share).sum())
+        share = share * ((times / (likelihood @ share)) @ likelihood) / times.sum()
+    return share, float(times @ np.log(likelihood @ share))
 
 
-def explain(likelihood: np.ndarray, penalty: float) -> np.ndarray:
-    """Proportions of all languages; 0 for those outside the best set by penalised likelihood."""
+def explain(likelihood: np.ndarray, penalty: float, times: np.ndarray | None = None) -> np.ndarray:
+    """Proportions of all languages; 0 for those outside the best set by penalised likelihood.
+
+    ``times`` says how often each row of ``likelihood`` occurs; once if left out.
+    """
+    times = np.ones(len(likelihood)) if times is None else times
     chosen = np.arange(likelihood.shape[1])
-    share, fit = proportions(likelihood)
-    cost = penalty * np.log(len(likelihood) + 1)
+    share, fit = proportions(likelihood, times)
+    cost = penalty * np.log(times.sum() + 1)
     while len(chosen) > 1:
         fewer = np.delete(chosen, share.argmin())
-        new_share, new_fit = proportions(likelihood[:, fewer])
+        new_share, new_fit = proportions(likelihood[:, fewer], times)
         if new_fit + cost < fit:
             break
         chosen, share, fit = fewer, new_share, new_fit
@@ -68,7 +74,7 @@ def learn_languages(docs: DataFrame) -> tuple[list[str], np.ndarray]:
         totals: dict[str, np.ndarray] = {}
         for batch in batches:
             for lang, text in zip(batch["lang"], batch["text"]):
-                if LETTER.search(text):
+                if has_letter(text):
                     if lang not in totals:
                         totals[lang] = np.zeros(SLOTS, np.int64)
                     np.add.at(totals[lang], grams(text), 1)
@@ -103,10 +109,11 @@ def identify_languages(docs: DataFrame, model: tuple[list[str], np.ndarray], pen
         for batch in texts:
             rows = []
             for text in batch:
-                if not names or not text or not LETTER.search(text):
+                if not names or not has_letter(text):
                     rows.append(("und", 0.0, {}))
                     continue
-                share = explain(likelihood[grams(text)], penalty)
+                slots, times = np.unique(grams(text), return_counts=True)
+                share = explain(likelihood[slots], penalty, times)
                 best = int(share.argmax())
                 rows.append((names[best], min(1.0, float(share[best])),
                              {names[i]: float(share[i]) for i in np.flatnonzero(share)}))
