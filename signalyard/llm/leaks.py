@@ -89,24 +89,28 @@ class ItemIndex:
             yield self.items[at][0], distance, stop
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.05, min_words: int = 5) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.05, min_words: int = 5,
+               min_bytes: int = 30) -> DataFrame:
     """Test items that occur in documents with at most ``error_rate`` edits per character.
 
     Returns ``doc_id``, ``item_id``, ``distance`` (edits) and ``leak_end``,
     where the copy ends in the lower-cased text with single spaces; one row per
     document row and item, for the closest copy. Items of fewer than
-    ``min_words`` words take no part: they would match ordinary prose. Null
-    texts match nothing; an item repeated under one ID counts once per text.
+    ``min_words`` words take no part unless they have ``min_bytes`` bytes, as
+    long items without spaces do: they would match ordinary prose. Null texts
+    match nothing. Items with equal texts are all reported; an item repeated
+    under one ID counts once per text.
     """
     spark = docs.sparkSession
-    items = (benchmark.where(F.size(F.split(F.trim("text"), r"\s+")) >= min_words)
-             .groupBy("text").agg(F.min("item_id").alias("item_id")))
+    long = (F.size(F.split(F.trim("text"), r"\s+")) >= min_words) | (F.octet_length(F.trim("text")) >= min_bytes)
+    named = benchmark.where(long).select(F.col("item_id").cast("long"), "text", F.xxhash64("text").alias("item_key")).distinct()
+    items = named.select("item_key", "text").distinct()
     total = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     blocks = total // BLOCK_CHARS + 1
-    found = spark.createDataFrame([], "doc_id long, item_id long, distance int, leak_end long")
+    found = spark.createDataFrame([], "doc_id long, item_key long, distance int, leak_end long")
     for block in range(blocks):
-        part = [(r["item_id"], plain(r["text"])) for r in
-                items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()]
+        part = [(r["item_key"], plain(r["text"])) for r in
+                items.where(F.pmod("item_key", F.lit(blocks)) == block).orderBy("item_key").collect()]
         shared = spark.sparkContext.broadcast(part)
 
         def scan(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
@@ -114,16 +118,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.05,
             for batch in batches:
                 rows = [(doc_id, *leak) for doc_id, text in zip(batch["doc_id"], batch["text"]) if text
                         for leak in index.find(plain(text))]
-                out = pd.DataFrame(rows, columns=["doc_id", "item_id", "distance", "leak_end"])
-                yield out.astype({"doc_id": "Int64", "item_id": "Int64"})
+                out = pd.DataFrame(rows, columns=["doc_id", "item_key", "distance", "leak_end"])
+                yield out.astype({"doc_id": "Int64"})
 
         if part:
             found = found.union(docs.select(F.col("doc_id").cast("long"), "text").where("text is not null")
                                 .mapInPandas(scan, found.schema))
-    return found
+    return found.join(named.select("item_key", "item_id"), "item_key").select("doc_id", "item_id", "distance", "leak_end")
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.05, min_words: int = 5) -> DataFrame:
-    """Documents in which no test item occurs (see ``find_leaks``). Rows without an ID stay."""
-    leaks = find_leaks(docs, benchmark, error_rate, min_words).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    """Rows whose text holds no test item (see ``find_leaks``), whether or not they have an ID."""
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    leaks = find_leaks(texts, benchmark, error_rate, min_words).select(F.col("doc_id").alias("leaked")).distinct()
+    return docs.join(leaks, F.xxhash64(docs["text"]) == leaks["leaked"], "left_anti")
