@@ -2,9 +2,9 @@
 
 Sources get a share of the training mix by weight. The documents of a source
 are dealt to shards in a seeded order, and each shard's words form a ring of
-equal blocks. Sainte-Lague apportionment turns the shares into whole blocks per
-shard; each shard then takes its blocks from the start of its seeded order,
-going round again when the quota exceeds the ring.
+equal blocks. Sainte-Lague apportionment hands whole blocks to sources and each
+source's blocks to its shards; each shard then takes its blocks from the start
+of its seeded order, going round again when the quota exceeds the ring.
 """
 
 from __future__ import annotations
@@ -46,36 +46,53 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], ratio: float, max
             .select("source", "source_size", F.coalesce(F.least("limit", F.col("weight") * F.col("level")), F.col("limit")).alias("target")))
 
 
+def shard_quotas(shards: DataFrame, targets: DataFrame, block_words: int, max_repeats: int) -> DataFrame:
+    """Words that each shard gives, in whole blocks.
+
+    A source gets its target in blocks, rounded to the nearest: this is the
+    Sainte-Lague apportionment of as many blocks as the sources get together,
+    because handing them out one by one to the highest quotient stops at the
+    same divisor. Each of its shards gets the whole blocks of its share, and
+    the source's last blocks go to the shards with the highest quotients.
+    """
+    source = Window.partitionBy("source")
+    share = F.when(F.col("source_size") > 0, F.col("target") * F.col("shard_size") / F.col("source_size") / block_words).otherwise(0.0)
+    highest = source.orderBy(F.desc(F.col("shard_size") / (2 * F.col("blocks") + 1)), "shard")
+    return (shards.join(targets, F.col("source").eqNullSafe(F.col("target_source")))
+            .withColumn("blocks", F.floor(share + 1e-9))
+            .withColumn("left", F.round(F.col("target") / block_words) - F.sum("blocks").over(source))
+            .withColumn("blocks", F.col("blocks") + (F.row_number().over(highest) <= F.col("left")).cast("int"))
+            .withColumn("quota", F.least(F.col("blocks") * block_words, F.col("shard_size") * max_repeats).cast("long"))
+            .select(F.col("source").alias("quota_source"), F.col("shard").alias("quota_shard"), "source_size", "target", "shard_size", "quota"))
+
+
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), ratio: float = 1.5, max_repeats: int = 2,
-                block_words: int = 8, seed: int = 17) -> DataFrame:
+                block_words: int = 1, seed: int = 17) -> DataFrame:
     """Words that a mix takes from every document.
 
     Adds to the columns of ``docs``: ``size`` (words of the text), ``source_size``,
     ``target`` (of the source, see ``source_targets``) and ``taken``, between 0
-    and ``max_repeats`` times the size. A shard's quota is its target in blocks
-    of ``block_words`` words, rounded to the nearest: this is the Sainte-Lague
-    apportionment of as many blocks as the quotas add up to, because handing
-    them out one by one to the highest quotient stops at the same divisor.
-    Reruns agree. Null and empty texts have size 0 and give nothing; a null
-    source is a source of its own; repeated rows count as often as they occur.
+    and ``max_repeats`` times the size; columns of these names are replaced.
+    Blocks hold ``block_words`` words (see ``shard_quotas``); larger ones leave
+    sources of very short texts further from their targets. Reruns agree. Null
+    and empty texts have size 0 and give nothing; a null source is a source of
+    its own; repeated rows count as often as they occur.
     """
     shards = docs.count() // SHARD_ROWS + 1
-    order = F.xxhash64(F.lit(seed), F.col("doc_id"))
-    sized = (docs.withColumn("size", word_count(F.col("text")))
-             .withColumn("seeded_order", order)
+    given = {c: f"given_{i}" for i, c in enumerate(docs.columns)}
+    sized = (docs.toDF(*given.values())
+             .withColumns({"source": F.col(given["source"]), "doc_id": F.col(given["doc_id"]), "size": word_count(F.col(given["text"]))})
+             .withColumn("seeded_order", F.xxhash64(F.lit(seed), F.col("doc_id")))
              .withColumn("shard", F.pmod(F.xxhash64("seeded_order"), F.lit(shards))))
     shard_sizes = sized.groupBy("source", "shard").agg(F.sum("size").alias("shard_size"))
     targets = source_targets(shard_sizes.groupBy("source").agg(F.sum("shard_size").alias("source_size")),
                              weights, ratio, max_repeats).withColumnRenamed("source", "target_source")
-    quotas = (shard_sizes.join(targets, F.col("source").eqNullSafe(F.col("target_source")))
-              .withColumn("share", F.when(F.col("source_size") > 0, F.col("target") * F.col("shard_size") / F.col("source_size")).otherwise(0.0))
-              .withColumn("quota", F.least(F.round(F.col("share") / block_words) * block_words, F.col("shard_size") * max_repeats).cast("long"))
-              .select(F.col("source").alias("quota_source"), F.col("shard").alias("quota_shard"),
-                      "source_size", "target", "shard_size", "quota"))
+    quotas = shard_quotas(shard_sizes, targets, block_words, max_repeats)
     ring = Window.partitionBy("source", "shard").orderBy("seeded_order", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
     placed = (sized.withColumn("stop", F.sum("size").over(ring))
               .join(quotas, F.col("source").eqNullSafe(F.col("quota_source")) & (F.col("shard") == F.col("quota_shard"))))
     start = F.col("stop") - F.col("size")
     taken = sum((F.greatest(F.lit(0), F.least(F.col("size"), F.col("quota") - turn * F.col("shard_size") - start))
                  for turn in range(1, max_repeats)), F.greatest(F.lit(0), F.least(F.col("size"), F.col("quota") - start)))
-    return placed.select(*[F.col(c) for c in docs.columns], "size", "source_size", "target", taken.cast("long").alias("taken"))
+    added = {"size": F.col("size"), "source_size": F.col("source_size"), "target": F.col("target"), "taken": taken.cast("long")}
+    return placed.select(*[F.col(g).alias(c) for c, g in given.items() if c not in added], *[x.alias(c) for c, x in added.items()])

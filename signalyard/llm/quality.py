@@ -86,7 +86,8 @@ def score_quality(docs: DataFrame, weights: np.ndarray, host: Column, section: C
     Adds ``doc_score`` (the classifier's), ``site_score`` (the shrunk share of
     good documents in the section) and ``score`` (both combined). ``host`` and
     ``section`` are columns of ``docs``; null is a group of its own. Null and
-    empty texts are judged as texts without words.
+    empty texts are judged as texts without words. Columns of ``docs`` with the
+    names of added ones are replaced.
     """
     @F.pandas_udf("double")
     def judge(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -94,7 +95,8 @@ def score_quality(docs: DataFrame, weights: np.ndarray, host: Column, section: C
             odds = np.array([features(x) @ weights for x in texts], float)
             yield pd.Series(1 / (1 + np.exp(-np.clip(odds, -12, 12))))
 
-    judged = docs.withColumn("doc_score", judge("text")).withColumn("host", host).withColumn("section", section)
+    given = {c: f"given_{i}" for i, c in enumerate(docs.columns)}
+    judged = docs.select("*", judge("text"), host, section).toDF(*given.values(), "doc_score", "host", "section")
     sections = stored(judged.groupBy("host", "section").agg(F.count("*").alias("n"), F.sum("doc_score").alias("good")), "section-quality")
     total = sections.agg(F.sum("n").alias("n"), F.sum("good").alias("good")).first()
     overall = min(max((total["good"] or 0) / (total["n"] or 1), 1e-3), 1 - 1e-3)
@@ -104,4 +106,6 @@ def score_quality(docs: DataFrame, weights: np.ndarray, host: Column, section: C
     sites = placed.select(F.col("host").alias("of_host"), F.col("section").alias("of_section"), _shrunk(placed, F.col("host_score")).alias("site_score"))
     scored = judged.join(sites, F.col("host").eqNullSafe(F.col("of_host")) & F.col("section").eqNullSafe(F.col("of_section")))
     odds = _logit(F.col("doc_score")) + _logit(F.col("site_score")) - _logit(F.lit(overall))
-    return scored.withColumn("score", 1 / (1 + F.exp(-odds))).select(*docs.columns, "doc_score", "site_score", "score")
+    added = ["doc_score", "site_score", "score"]
+    return (scored.withColumn("score", 1 / (1 + F.exp(-odds)))
+            .select(*[F.col(g).alias(c) for c, g in given.items() if c not in added], *added))
