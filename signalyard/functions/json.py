@@ -8,9 +8,6 @@ exploding it or leaving whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 
 def whole_json_sql(text: str) -> str:
     """SQL for: ``text`` parsed as exactly one JSON value, as a variant, or null.
@@ -28,14 +25,6 @@ def whole_json_sql(text: str) -> str:
             f"THEN variant_get({wrapped}, '$[0]') END)")
 
 
-def parse_whole_json(text: Column | str) -> Column:
-    """Column version of :func:`whole_json_sql` for a column name."""
-    name = text if isinstance(text, str) else None
-    if name is None:
-        raise TypeError("pass a column name")
-    return F.expr(whole_json_sql(f"`{name}`"))
-
-
 def is_object_sql(v: str) -> str:
     """True when the variant ``v`` is a JSON object (no copy of its content)."""
     return f"(try_variant_get({v}, '$', 'struct<>') IS NOT NULL)"
@@ -71,23 +60,6 @@ def nested_list_sql(root: str, fields: list[str]) -> str:
     return level
 
 
-def loose_list_sql(root: str, fields: list[str]) -> str:
-    """Like :func:`nested_list_sql` but skipping what cannot be walked.
-
-    Null lists and non-object elements contribute nothing instead of voiding
-    the whole message. Used by ingest jobs, which keep every readable record.
-    """
-    def items(parent: str, field: str) -> str:
-        return (f"coalesce(try_variant_get({parent}, '$.{field}', 'array<variant>'), "
-                f"CAST(array() AS array<variant>))")
-    level = f"(CASE WHEN {is_object_sql(root)} THEN {items(root, fields[0])} END)"
-    for i, field in enumerate(fields[1:]):
-        x = f"e{i}"
-        level = (f"flatten(transform(filter({level}, {x} -> {is_object_sql(x)}), "
-                 f"{x} -> {items(x, field)}))")
-    return level
-
-
 def otlp_value_text_sql(v: str) -> str:
     """Text of an OTLP ``AnyValue`` object: string, int, double or bool as
     written, arrays and key-value lists as compact JSON."""
@@ -106,15 +78,18 @@ def otlp_attributes_sql(attrs: str, dots: str = ".") -> str:
     """map<string,string> from an OTLP attribute list (array<variant>).
 
     ``dots`` replaces the dots of keys. Entries without a string key are
-    skipped; a key repeated after that keeps its last value, so ``map_from_entries`` never sees a duplicate.
+    skipped; a key repeated after that keeps its last value. The entries are
+    read once and sorted by key and place, so the last of a key is the one
+    before another key.
     """
     entries = (f"transform(filter(coalesce({attrs}, CAST(array() AS array<variant>)), "
                f"attr_a -> try_variant_get(attr_a, '$.key', 'string') IS NOT NULL), "
-               f"attr_a -> struct(replace(try_variant_get(attr_a, '$.key', 'string'), '.', '{dots}') AS k, "
-               f"{otlp_value_text_sql(_ATTR_VALUE)} AS v))")
-    last_wins = (f"filter({entries}, (attr_e, attr_i) -> NOT exists("
-                 f"slice({entries}, attr_i + 2, size({entries})), attr_x -> attr_x.k = attr_e.k))")
-    return f"map_from_entries(transform({last_wins}, attr_e -> struct(attr_e.k, attr_e.v)))"
+               f"(attr_a, attr_i) -> struct(replace(try_variant_get(attr_a, '$.key', 'string'), '.', '{dots}') AS k, "
+               f"attr_i AS i, {otlp_value_text_sql(_ATTR_VALUE)} AS v))")
+    last_wins = "filter(attr_s, (attr_e, attr_i) -> NOT (get(attr_s, attr_i + 1).k <=> attr_e.k))"
+    # The sorted list is the only element of an array, which gives it a name.
+    return (f"element_at(transform(array(sort_array({entries})), attr_s -> "
+            f"map_from_entries(transform({last_wins}, attr_e -> struct(attr_e.k, attr_e.v)))), 1)")
 
 
 def resource_attr_sql(resource_attrs: str, key: str) -> str:

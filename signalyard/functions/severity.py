@@ -20,10 +20,6 @@ DEFAULT_SEVERITY = (9, "INFO")
 # Records at or above this severity number are errors (ERROR 17-20, FATAL 21-24).
 ERROR_SEVERITY = 17
 
-# Severity number bands of four, by their lowest number.
-SEVERITY_BANDS = [(1, "TRACE"), (5, "DEBUG"), (9, "INFO"), (13, "WARN"),
-                  (17, "ERROR"), (21, "FATAL")]
-
 
 def _level_map(index: int) -> Column:
     pairs = []
@@ -41,12 +37,3 @@ def severity_number(level: Column) -> Column:
 def severity_text(level: Column) -> Column:
     """Severity text of a level word; unknown words and null become INFO."""
     return F.coalesce(F.try_element_at(_level_map(1), level), F.lit(DEFAULT_SEVERITY[1]))
-
-
-def severity_band(number: Column) -> Column:
-    """Text band of a severity number (1-4 TRACE ... 21-24 FATAL), null outside."""
-    expr = None
-    for low, name in SEVERITY_BANDS:
-        cond = (number >= low) & (number <= low + 3)
-        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
-    return expr

@@ -139,3 +139,25 @@ def alert_blind_spots(log_batches: DataFrame, window_s: int = 60) -> DataFrame:
     count = lambda name: F.coalesce(name, F.lit(0)).alias(name)
     return (seen.join(errors, "ts", "left").select("ts", "unclassified", count("errors"), "alerted")
             .withColumn("hidden", F.col("errors") - F.col("alerted")).where("unclassified > 0 or hidden > 0"))
+
+
+def alert_minutes(alerts: DataFrame, window_s: int = 60) -> DataFrame:
+    """Every distinct ``window_end`` that alerts name, with the ``day`` its window lies in (null outside the years 1 to 9999)."""
+    ends = (with_alert_fields(alerts.where("value is not null")).where("ts_int is not null")
+            .select(F.try_subtract("ts_int", F.pmod("ts_int", F.lit(window_s))).alias("window_end")).distinct())
+    start = F.when(F.col("window_end").between(*EPOCH_SECONDS), F.timestamp_seconds(F.col("window_end") - window_s))
+    return ends.withColumn("day", F.date_format(start, "yyyy-MM-dd"))
+
+
+def alert_log_lines(minutes: DataFrame, records: DataFrame, window_s: int = 60) -> DataFrame:
+    """The log records of every alert's window, by the records' own time; a window without any gives one row.
+
+    Windows with and without records are found apart, so that Spark can split a
+    window that holds many of the records.
+    """
+    seconds = F.unix_seconds("ts")
+    timed = records.where("ts is not null").withColumn("window_end", seconds - F.pmod(seconds, F.lit(window_s)) + window_s)
+    columns = ["window_end", *MESSAGE_KEY, "record_index", "ts", "service_name", "severity_number", "body"]
+    silent = minutes.select("window_end").join(timed.select("window_end").distinct(), "window_end", "left_anti")
+    return (timed.join(minutes.select("window_end"), "window_end").select(*columns)
+            .unionByName(silent, allowMissingColumns=True))

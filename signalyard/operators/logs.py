@@ -16,6 +16,7 @@ from signalyard.functions.json import (
     variant_kind_sql, whole_json_sql)
 from signalyard.functions.severity import ERROR_SEVERITY
 from signalyard.functions.text import line_template, trace_id_in_body
+from signalyard.session import checkpointed
 from signalyard.sources.tables import MESSAGE_KEY
 
 US = 1_000_000
@@ -321,3 +322,36 @@ def promote_labels(records: DataFrame) -> DataFrame:
     named = F.create_map(*[x for name in STREAM_LABELS.values() for x in (F.lit(name), F.col(name))])
     return records.select(*RECORD_KEY, "ts", F.map_filter(named, lambda k, v: v.isNotNull() & (v != "")).alias("labels"),
                           "metadata", "body")
+
+
+def label_costs(streams: DataFrame) -> DataFrame:
+    """What each metadata key would cost as a label: log streams, and index entries as each day has its own index.
+
+    ``streams`` are rows of ``promote_labels``. Records without a key stay
+    together as one more value of it. Records are counted per stream, day, key
+    and value once; all figures are sums over these counts, so a key or stream
+    that most records share is added up before it moves.
+    """
+    entries = F.concat(F.array(F.struct(F.lit(None).cast("string").alias("key"), F.lit(None).cast("string").alias("value"))),
+                       F.map_entries("metadata"))
+    cells = checkpointed(
+        streams.select(F.array_sort(F.map_entries("labels")).alias("stream"), F.coalesce(F.date_format("ts", "yyyy-MM-dd"), F.lit("")).alias("day"),
+                       F.explode(entries).alias("entry"))
+        .groupBy("stream", "day", "entry.key", "entry.value").agg(F.count(F.lit(1)).alias("n")))
+    all_records, keyed = cells.where("key is null"), cells.where("key is not null")
+
+    def covered(*index: str) -> DataFrame:
+        """Per key, the streams (or streams and days) in which every record has it."""
+        totals = all_records.groupBy(*index).agg(F.sum("n").alias("total"))
+        return (keyed.groupBy("key", *index).agg(F.sum("n").alias("n")).join(totals, [*index]).where("n = total")
+                .groupBy("key").agg(F.count(F.lit(1)).alias(f"covered_{len(index)}")))
+
+    n_streams, n_entries = all_records.agg(F.count_distinct("stream"), F.count(F.lit(1))).first()
+    per_value = (keyed.groupBy("key", "value", "stream").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("days"))
+                 .groupBy("key", "value").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("streams"), F.sum("days").alias("days"))
+                 .groupBy("key").agg(F.sum("n").alias("records"), F.count(F.lit(1)).alias("distinct_values"),
+                                     F.sum("streams").alias("streams"), F.sum("days").alias("days")))
+    without = lambda total, index: F.lit(total) - F.coalesce(f"covered_{index}", F.lit(0))
+    return (per_value.join(covered("stream"), "key", "left").join(covered("stream", "day"), "key", "left")
+            .select("key", "records", "distinct_values", F.lit(n_streams).cast("long").alias("streams_now"),
+                    (F.col("streams") + without(n_streams, 1)).alias("streams"), (F.col("days") + without(n_entries, 2)).alias("index_entries")))

@@ -154,11 +154,6 @@ def range_vector(samples_df: DataFrame, start: str = DEFAULT_START, end: str = D
         "series", "eval_ts", "ts", "value")
 
 
-def sum_by(vector: DataFrame, by: Sequence[str] = (), value: str = "rate") -> DataFrame:
-    """Sum of a vector at each step, keeping the ``by`` columns."""
-    return vector.groupBy("eval_ts", *by).agg(F.sum(value).alias("value"))
-
-
 MONOTONE_BUCKETS_SQL = ("transform(b, (x, i) -> struct(x.le AS le, "
                         "array_max(transform(slice(b, 1, i + 1), y -> y.v)) AS v))")
 

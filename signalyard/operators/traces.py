@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from signalyard.functions.json import (
     is_object_sql, otlp_attributes_sql, resource_attr_sql, whole_json_sql)
+from signalyard.session import checkpointed
 
 SPAN_COLUMNS = ["trace_id", "span_id", "parent_span_id", "service_name", "name", "kind",
                 "start_ns", "end_ns", "duration_ms", "status_code", "status_message",
@@ -160,7 +161,7 @@ def trace_tree(spans_df: DataFrame, trace_ids: Sequence[str] | DataFrame | None
     chosen = chosen.select("trace_id", "span_id", "parent_span_id", "service_name", "name",
                            "start_ns")
     if checkpoint:
-        chosen = chosen.checkpoint(eager=True)
+        chosen = checkpointed(chosen)
     flagged = with_parent_flag(chosen)
     state = flagged.select(
         "trace_id", "span_id",
@@ -171,7 +172,7 @@ def trace_tree(spans_df: DataFrame, trace_ids: Sequence[str] | DataFrame | None
     rounds = max(1, math.ceil(math.log2(largest + 1)) + 1)
     for _ in range(rounds):
         if checkpoint:
-            state = state.checkpoint(eager=True)
+            state = checkpointed(state)
         if state.filter(F.col("depth").isNull() & F.col("anc").isNotNull()).isEmpty():
             break
         p = state.select("trace_id", F.col("span_id").alias("anc"), F.col("anc").alias("p_anc"),
@@ -240,14 +241,14 @@ def service_call_closure(spans_df: DataFrame, checkpoint: bool = True) -> DataFr
     edges = (service_dependency_graph(spans_df).filter(F.col("caller") != F.col("callee"))
              .select(F.col("caller").alias("source"), F.col("callee").alias("target")))
     if checkpoint:
-        edges = edges.checkpoint(eager=True)
+        edges = checkpointed(edges)
     reach = edges.withColumn("hops", F.lit(1))
     frontier = reach
     hops = 1
     while True:
         if checkpoint:
-            reach = reach.checkpoint(eager=True)
-            frontier = frontier.checkpoint(eager=True)
+            reach = checkpointed(reach)
+            frontier = checkpointed(frontier)
         if frontier.isEmpty():
             break
         hops += 1

@@ -75,3 +75,8 @@ def log_lateness(spark: SparkSession, folder: str) -> DataFrame:
 
 def log_pattern_counts(spark: SparkSession, folder: str) -> DataFrame:
     return logs.log_pattern_counts(_records(spark, folder))
+
+
+def log_label_costs(spark: SparkSession, folder: str) -> DataFrame:
+    """Log streams and daily index entries that each attribute would create as a label."""
+    return logs.label_costs(promote_labels(spark, folder))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from signalyard.operators import failure_patterns as patterns
 from signalyard.operators import requests as req
 from signalyard.sources.tables import read_table
 
@@ -99,3 +100,8 @@ FROM r GROUP BY 1, 2
 """
 
 REQUEST_TABLE_SQL = "SELECT DISTINCT ON (request_id) * FROM http_requests"
+
+
+def failure_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Values that a service's failed requests have in common."""
+    return patterns.failure_patterns(_requests(spark, folder))

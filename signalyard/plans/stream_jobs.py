@@ -12,12 +12,14 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from signalyard.operators import logs
 from signalyard.operators import metric_messages as mm
 from signalyard.operators import requests as req
-from signalyard.session import run_folder
-from signalyard.sources.store import read_stored
+from signalyard.operators.alerts import alert_log_lines as lines_of_alerts, alert_minutes
+from signalyard.session import checkpointed, run_folder
+from signalyard.sources.store import read_days, read_stored
 from signalyard.sources.tables import HTTP_REQUESTS_SCHEMA, read_table
 from signalyard.sources.trace_store import find_traces, stored_spans
 from signalyard.streaming import jobs
@@ -69,14 +71,27 @@ def request_minute_stats_stream(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.request_minute_table(spark, f"{run}/table")
 
 
+def _log_schema(spark: SparkSession, folder: str) -> StructType:
+    return logs.log_records(read_table(spark, folder, "log_batches")).select(*logs.LOG_TABLE_COLUMNS).schema
+
+
 def log_ingest(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "log_ingest")
     jobs.run_log_ingest(spark, folder, f"{run}/store", f"{run}/checkpoint")
-    schema = logs.log_records(read_table(spark, folder, "log_batches")).select(*logs.LOG_TABLE_COLUMNS).schema
+    schema = _log_schema(spark, folder)
     parts = [read_stored(spark, f"{run}/store/{name}", schema).select(*logs.LOG_TABLE_COLUMNS) for name in ("logs", "rejects")]
     return parts[0].union(parts[1])
 
 
+def alert_log_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored log lines of every alert's minute; only the days that alerts name are read from the store."""
+    run = run_folder(spark, "alert_log_lines")
+    jobs.run_log_ingest(spark, folder, f"{run}/store", f"{run}/checkpoint")
+    minutes = checkpointed(alert_minutes(read_table(spark, folder, "alert_messages")))
+    days = [r.day for r in minutes.select("day").where("day is not null").distinct().collect()]
+    return lines_of_alerts(minutes, read_days(spark, f"{run}/store/logs", days, _log_schema(spark, folder)))
+
+
 def metric_ingest(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "metric_ingest")
     jobs.run_metric_ingest(spark, folder, f"{run}/store", f"{run}/checkpoint")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalyard.operators import dashboard, incidents, links, logs, traces
+from signalyard.operators import dashboard, incidents, journeys, links, logs, traces
 from signalyard.operators.series import DEFAULT_END, DEFAULT_START
 from signalyard.sources.tables import read_table
 
@@ -91,3 +91,8 @@ def incident_report(spark: SparkSession, folder: str, gap_minutes: int = 10) ->
 def failed_request_causes(spark: SparkSession, folder: str) -> DataFrame:
     """Where every failed request began to fail."""
     return incidents.failed_request_causes(read_table(spark, folder, "http_requests"), _spans(spark, folder), _records(spark, folder))
+
+
+def request_journey(spark: SparkSession, folder: str) -> DataFrame:
+    """Every traced request with its spans, span events and log lines on one time line."""
+    return journeys.request_journey(read_table(spark, folder, "http_requests"), _spans(spark, folder), _records(spark, folder))

@@ -7,20 +7,15 @@ the Parquet reader.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from signalyard.session import run_folder
 
 
-def write_table(df: DataFrame, path: str, partition_by: str | None = "date",
-                mode: str = "append") -> None:
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
-
-
 def write_batch(df: DataFrame, path: str, batch_id: int, *partitions: str, **options: str) -> None:
     """Write one micro-batch's rows, replacing what an earlier try of it left."""
     (df.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**options)
@@ -34,21 +29,16 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def read_stored(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+def read_stored(spark: SparkSession, path: str, schema: str | StructType | None = None) -> DataFrame:
     reader = spark.read
     if schema:
         reader = reader.schema(schema)
     return reader.parquet(path)
 
 
-def read_range(spark: SparkSession, path: str, start: str, end: str,
-               ts_col: str = "ts", date_col: str = "date") -> DataFrame:
-    """Rows with start <= ts < end; the date predicate prunes partitions."""
-    df = spark.read.parquet(path)
-    lo, hi = F.to_timestamp(F.lit(start)), F.to_timestamp(F.lit(end))
-    return df.filter((F.col(date_col) >= F.date_format(lo, "yyyy-MM-dd"))
-                     & (F.col(date_col) <= F.date_format(hi, "yyyy-MM-dd"))
-                     & (F.col(ts_col) >= lo) & (F.col(ts_col) < hi))
+def read_days(spark: SparkSession, path: str, days: Sequence[str], schema: str | StructType | None = None) -> DataFrame:
+    """Rows of the given days (yyyy-MM-dd); folders of other days are not opened."""
+    return read_stored(spark, path, schema).where(F.col("date").isin(list(days)))
 
 
 def stored_since(df: DataFrame, ts_col: str, first_day: str) -> DataFrame:
