@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from signalyard.operators import logs
+from signalyard.operators import log_noise, logs
 from signalyard.operators.series import DEFAULT_END, DEFAULT_START
 from signalyard.sources.tables import read_table
 
@@ -80,3 +80,8 @@ def log_pattern_counts(spark: SparkSession, folder: str) -> DataFrame:
 def log_label_costs(spark: SparkSession, folder: str) -> DataFrame:
     """Log streams and daily index entries that each attribute would create as a label."""
     return logs.label_costs(promote_labels(spark, folder))
+
+
+def log_noise_filter(spark: SparkSession, folder: str, quiet_s: int = 60) -> DataFrame:
+    """Log lines without their repeats within a minute, and how many were held back."""
+    return log_noise.filter_noise(_records(spark, folder), quiet_s)
