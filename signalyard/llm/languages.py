@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from signalyard.llm.shared import with_fields
+
 SLOTS = 1 << 16
 # ASCII characters that are no letters count as spaces.
 ASCII = np.array([c if chr(c).isalpha() else 32 for c in range(128)], np.uint32)
@@ -119,4 +121,4 @@ def identify_languages(docs: DataFrame, model: tuple[list[str], np.ndarray], pen
                              {names[i]: float(share[i]) for i in np.flatnonzero(share)}))
             yield pd.DataFrame(rows, columns=["lang_pred", "score", "languages"])
 
-    return docs.withColumn("found", identify("text")).select(*docs.columns, "found.*")
+    return with_fields(docs, identify("text"))

@@ -124,15 +124,16 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RU
     Adds ``secrets``: (start, number, end, kind) in characters, end exclusive,
     by start and then in the order of the rules. Matches of one rule never
     overlap; the leftmost comes first. Null and empty texts hold none. Rows
-    repeated under one ID are all searched.
+    repeated under one ID are all searched. A column named ``secrets`` is replaced.
     """
     indexed = tuple(r for r in rules if trigram_query(r.pattern))
-    found = docs.join(candidates(docs, indexed).hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("candidate_id")), "left")
-    text = F.coalesce("text", F.lit(""))
+    given = {c: f"given_{i}" for i, c in enumerate(docs.columns)}
+    found = docs.toDF(*given.values()).join(candidates(docs, indexed).hint("shuffle_hash"), F.col(given["doc_id"]).eqNullSafe(F.col("candidate_id")), "left")
+    text = F.coalesce(given["text"], F.lit(""))
     none = F.array().cast("array<struct<start:int,number:int,end:int,kind:string>>")
     spans = [_spans(text, r, n) if r not in indexed else F.when(F.array_contains("kinds", r.kind), _spans(text, r, n)).otherwise(none)
              for n, r in enumerate(rules)]
-    return found.withColumn("secrets", F.array_sort(F.concat(*spans))).select(*docs.columns, "secrets")
+    return found.select(*[F.col(g).alias(c) for c, g in given.items() if c != "secrets"], F.array_sort(F.concat(*spans)).alias("secrets"))
 
 
 def spans_text(secrets: Column) -> Column:

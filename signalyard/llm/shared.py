@@ -21,6 +21,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def with_fields(docs: DataFrame, found: Column) -> DataFrame:
+    """``docs`` with the fields of the struct ``found`` as columns; columns of ``docs`` with their names are replaced."""
+    given = {c: f"given_{i}" for i, c in enumerate(docs.columns)}
+    rows = docs.select("*", found).toDF(*given.values(), "found")
+    added = rows.schema["found"].dataType.names
+    return rows.select(*[F.col(g).alias(c) for c, g in given.items() if c not in added], "found.*")
+
+
 def fold(doc_id: Column | str, folds: int) -> Column:
     """Fold of a document, 0 to ``folds`` - 1: crc32 of its ID as text. A null ID is in fold 0."""
     column = F.col(doc_id) if isinstance(doc_id, str) else doc_id

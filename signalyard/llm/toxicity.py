@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.llm.quality import fit_logistic
+from signalyard.llm.shared import with_fields
 
 WORD = re.compile(r"[^\W\d_]+")
 STEMS = (4, 5, 6)
@@ -170,4 +171,4 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, max_chance: float = 0.
                     {"first": a, "last": b, "score": s, "chance": p} for a, b, s, p in chances if p <= max_chance]))
             yield pd.DataFrame(rows, columns=["score", "passages"])
 
-    return docs.withColumn("found", judge("text")).select(*docs.columns, "found.*")
+    return with_fields(docs, judge("text"))
