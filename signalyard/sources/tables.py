@@ -61,7 +61,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_stream(spark: SparkSession, folder: str, name: str,
-                max_files_per_trigger: int | None = None) -> DataFrame:
+                max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of a landed table (files arrive in the folder over time).
 
     The schema is declared, never inferred, so a stream and a batch read of the
@@ -69,8 +69,8 @@ def read_stream(spark: SparkSession, folder: str, name: str,
     """
     use_utc(spark)
     reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     path = table_path(folder, name)
     if _is_dir(spark, path):
         return reader.parquet(path)

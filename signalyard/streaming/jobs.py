@@ -31,6 +31,9 @@ from signalyard.streaming.deliveries import new_messages, record_deliveries
 from signalyard.streaming.sessions import stored_sessions, update_sessions
 from signalyard.streaming.window_counts import newest_versions, start_with_timers, window_counts
 
+# Files that one day of a micro-batch gets at most.
+DAY_FILES = 8
+
 
 def _start(writer, available_now: bool):
     if available_now:
@@ -229,12 +232,13 @@ REQUEST_DELTA_SCHEMA = ("service_name string, window_start timestamp, requests b
 
 
 def run_request_minute_stats(spark: SparkSession, source_folder: str, table_path: str,
-                             checkpoint: str, available_now: bool = True):
+                             checkpoint: str, available_now: bool = True, batch_bytes: int = 1 << 30):
     """Per-minute counts that every row updates, however late.
 
-    Each micro-batch keeps the request_ids not seen in earlier batches (an
-    anti-join on (day, request_id) against the seen-ID table, pruned to the
-    days in the batch), records them, and writes the batch's additions per
+    Files are read in order, up to ``batch_bytes`` of them per micro-batch and
+    at least one. Each micro-batch keeps the request_ids not seen in earlier
+    batches (an anti-join on (day, request_id) against the seen-ID table, pruned
+    to the days in the batch), records them, and writes the batch's additions per
     (service, minute) into its own partition. The table is the sum of the
     additions, i.e. an upsert on (service_name, window_start).
     """
@@ -242,22 +246,22 @@ def run_request_minute_stats(spark: SparkSession, source_folder: str, table_path
     delta_path = f"{table_path}/deltas"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        fresh = (batch.dropDuplicates(["request_id"])
-                 .withColumn("day", F.date_format("ts", "yyyy-MM-dd")))
+        rows = batch.select("request_id", "ts", "service_name", "status_code", "duration_ms", F.date_format("ts", "yyyy-MM-dd").alias("day"))
+        fresh = rows.dropDuplicates(["request_id"])
         if table_exists(spark, seen_path):
-            days = [r.day for r in fresh.select("day").distinct().collect()]
+            days = [r.day for r in rows.select("day").distinct().collect()]
             seen = (read_stored(spark, seen_path, "request_id bigint, batch int, day string")
                     .filter(F.col("day").isin(days) & (F.col("batch") < batch_id)))
             fresh = fresh.join(seen.select("day", "request_id"), ["day", "request_id"], "left_anti")
         fresh = fresh.persist()
-        write_batch(fresh.select("day", "request_id"), seen_path, batch_id, "day")
+        write_batch(fresh.select("day", "request_id").repartition("day", F.col("request_id") % DAY_FILES), seen_path, batch_id, "day")
         errors = (F.col("status_code") >= 500) & (F.col("status_code") <= 599)
         write_batch(fresh.groupBy("service_name", F.window("ts", "1 minute").start.alias("window_start"))
                     .agg(F.count(F.lit(1)).alias("requests"), F.count(F.when(errors, 1)).alias("errors"),
                          F.sum("duration_ms").alias("dur_sum"), F.count("duration_ms").alias("dur_n")), delta_path, batch_id)
         fresh.unpersist()
 
-    stream = read_stream(spark, source_folder, "http_requests", max_files_per_trigger=1)
+    stream = read_stream(spark, source_folder, "http_requests", batch_bytes)
     q = _start(stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint),
                available_now)
     q.awaitTermination()
@@ -278,10 +282,6 @@ def request_minute_table(spark: SparkSession, table_path: str) -> DataFrame:
 # Ingest jobs
 # ----------------------------------------------------------------------------
 
-# Tasks that write one day of a micro-batch.
-DAY_FILES = 8
-
-
 def _few_files(rows: DataFrame) -> DataFrame:
     """Rows dealt so that each day gets a bounded number of files, however many tasks made them."""
     return rows.repartition(F.col("date"), F.col("kafka_offset") % DAY_FILES)

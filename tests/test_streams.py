@@ -183,3 +183,18 @@ def test_retention_drops_expired_days(spark):
     left = stored_since(df, "ts", "2026-02-03")
     assert sorted(r.n for r in left.collect()) == [2, 3]
     assert len({os.path.dirname(f) for f in left.inputFiles()}) == 2
+
+
+def test_small_request_files_share_a_micro_batch(spark, sf001):
+    """Many small files are one micro-batch with few stored files; one file at a time gives the same table."""
+    landing = _split_landing(sf001, "http_requests", 4)
+    tables = []
+    for batch_bytes, batches in ((1 << 30, 1), (1, 4)):
+        run = tempfile.mkdtemp(prefix="signalyard-minutes-")
+        jobs.run_request_minute_stats(spark, landing, f"{run}/table", f"{run}/checkpoint", batch_bytes=batch_bytes)
+        stored = [f for f in os.listdir(f"{run}/table/deltas") if f.startswith("batch=")]
+        assert len(stored) == batches
+        for day in os.scandir(f"{run}/table/_seen/batch=0"):
+            assert len([f for f in os.listdir(day.path) if f.endswith(".parquet")]) <= jobs.DAY_FILES
+        tables.append(spark_rows(jobs.request_minute_table(spark, f"{run}/table")))
+    assert tables[0] == tables[1]
