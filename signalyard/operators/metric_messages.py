@@ -3,7 +3,7 @@ named samples, exemplars and the scrape resampling of the metric store."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalyard.functions.json import (
@@ -184,17 +184,21 @@ def exemplars_to_traces(exemplar_rows: DataFrame, spans_df: DataFrame) -> DataFr
 def scrape_resample(samples_df: DataFrame, interval_s: int = 15, lookback_s: int = 300) -> DataFrame:
     """The value a scrape every ``interval_s`` seconds would read: for each
     series and grid time g (multiples of the interval since the epoch) the
-    newest sample with g - lookback < ts <= g. Each sample is assigned to the
-    grid times it can answer, then one grouped max_by picks the newest."""
+    newest sample with g - lookback < ts <= g. A sample answers the grid times
+    until the next sample of its series does. Samples are put in order within
+    blocks of time, so no task sorts a whole series, and are repeated over grid
+    times only then; one that reaches into the next block is sent there too."""
     step = interval_s * US
-    keyed = (samples_df.select(F.concat("metric", render_labels(F.col("labels"))).alias("series"),
-                               "ts", "value")
-             .dropDuplicates(["series", "ts"]))
+    block = 12 * (lookback_s // interval_s + 1)
     t = F.unix_micros("ts")
-    lo = F.ceil(t / F.lit(step)).cast("bigint")
-    hi = F.floor((t + F.lit(lookback_s * US - 1)) / F.lit(step)).cast("bigint")
-    grid = (keyed.select("series", "ts", "value", lo.alias("_lo"), hi.alias("_hi"))
+    grid = (samples_df.select(F.concat("metric", render_labels(F.col("labels"))).alias("series"), t.alias("_t"), "value",
+                              F.ceil(t / F.lit(step)).cast("bigint").alias("_lo"),
+                              F.floor((t + F.lit(lookback_s * US - 1)) / F.lit(step)).cast("bigint").alias("_hi"))
             .filter(F.col("_lo") <= F.col("_hi"))
-            .withColumn("_g", F.explode(F.sequence("_lo", "_hi"))))
-    newest = grid.groupBy("series", "_g").agg(F.max_by("value", "ts").alias("value"))
-    return newest.select("series", F.timestamp_micros(F.col("_g") * F.lit(step)).alias("ts"), "value")
+            .withColumn("_block", F.explode(F.sequence(F.floor(F.col("_lo") / block), F.floor(F.col("_hi") / block)))))
+    later = F.lead("_lo").over(Window.partitionBy("series", "_block").orderBy("_t"))
+    first = F.greatest(F.col("_lo"), F.col("_block") * block)
+    last = F.least(F.col("_hi"), later - 1, (F.col("_block") + 1) * block - 1)
+    answers = grid.select("series", "value", first.alias("_first"), last.alias("_last")).filter(F.col("_first") <= F.col("_last"))
+    return (answers.select("series", F.explode(F.sequence("_first", "_last")).alias("_g"), "value")
+            .select("series", F.timestamp_micros(F.col("_g") * F.lit(step)).alias("ts"), "value"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import random
 import os
 
 import pyarrow.parquet as pq
@@ -170,6 +171,24 @@ def test_scrape_times(spark):
     assert got == {15: 1.0} | {s: 2.0 for s in range(30, 330, 15)}
 
 
+def test_scrapes_repeat_samples_after_the_shuffle(spark):
+    """Same rows as a direct search over hours of samples; what is shuffled is samples, not scrapes."""
+    rng = random.Random(5)
+    made = {(s, 1769904000 + rng.randrange(0, 20000)): rng.random() for s in ("a", "b") for _ in range(300)}
+    rows = [("heap", {"id": s}, t, v) for (s, t), v in made.items()] * 2
+    samples = spark.createDataFrame(rows, "metric string, labels map<string,string>, s long, value double").selectExpr(
+        "metric", "labels", "timestamp_seconds(s) AS ts", "value")
+    expected = {}
+    for series, t in sorted(made):
+        for g in range(-(-t // 15) * 15, t + 300, 15):
+            expected[f'heap{{id="{series}"}}', g] = made[series, t]
+    found = metric_messages.scrape_resample(samples)
+    got = found.collect()
+    assert len(got) == len(expected) and {(r.series, int(r.ts.timestamp())): r.value for r in got} == expected
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan and plan.index("_g") < plan.index("Window")
+
+
 def test_exemplars_and_their_traces(spark):
     """Stored with ended spans, stored without any, and not stored."""
     exemplars = [{"timeUnixNano": "1769904001000000000", "asDouble": 5.0, "traceId": t} for t in ("AA", "bb", "cc")]
